@@ -12,14 +12,14 @@ A ``teleport`` table switches to forms where chosen pages always get a share
 Execution plan, built once and reused by every round:
 
 * repeated edges collapse to ``(src, dst, w = multiplicity / out_degree)``;
-* a source with a very large fan-out (one crawler page may hold a third of all
-  links) is split into buckets by a hash of the destination, and its rank row is
-  replicated once per bucket, so no task holds a whole hot adjacency list. The
-  split threshold keeps the hot table at most ``4 * partitions`` rows, a proven
-  bound for broadcasting it;
-* the prepared edges are hash-partitioned on ``(src, bucket)`` and persisted, so
-  each round shuffles only the rank vector and the partially aggregated
-  contributions, never the edges;
+* the edges of ordinary sources are hash-partitioned on ``src`` and persisted.
+  The rank vector leaves each round's aggregation hash-partitioned on the page
+  id with the same partition count, so the next round's join needs no shuffle:
+  one partially aggregated shuffle of contributions per round, never the edges;
+* sources with a very large fan-out (one crawler page may hold a third of all
+  links) are kept apart: their edges stay spread over all partitions and meet a
+  broadcast of just those sources' ranks. The split threshold keeps that set at
+  most ``4 * partitions`` rows, a proven bound for broadcasting it;
 * lineage is cut every few rounds with a reliable checkpoint, or by writing the
   vector to a state folder from which a stopped run resumes.
 
@@ -47,13 +47,16 @@ MIN_SPLIT_FANOUT = 100_000
 class PreparedGraph:
     """Loop-invariant tables of one or more graphs (see module doc)."""
 
-    edges: DataFrame  # (*keys, src, bucket, dst, w), partitioned by (*keys, src, bucket)
-    hot: DataFrame | None  # (*keys, src, buckets) for split sources; small
+    edges: DataFrame  # (*keys, src, dst, w) of ordinary sources, partitioned by (*keys, src)
+    hot_edges: DataFrame | None  # (*keys, src, dst, w) of split sources
+    hot: DataFrame | None  # (*keys, src) of split sources; at most 4 * partitions rows
     keys: list[str] = field(default_factory=list)
     partitions: int = 8
 
     def release(self) -> None:
         self.edges.unpersist()
+        if self.hot_edges is not None:
+            self.hot_edges.unpersist()
 
 
 def out_degrees(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -94,56 +97,41 @@ def prepare_graph(
     adj = edges.groupBy(*keys, "src", "dst").agg(F.count("*").alias("mult"))
     deg = adj.groupBy(*keys, "src").agg(
         F.sum("mult").alias("out_degree"), F.count("*").alias("fanout")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    total = deg.agg(F.sum("fanout")).first()[0] or 0
+    threshold = max(min_split_fanout, math.ceil(total / (4 * parts)))
+    hot = deg.where(F.col("fanout") > threshold).select(*keys, "src")
+    weighted = adj.join(deg.select(*keys, "src", "out_degree"), [*keys, "src"]).select(
+        *keys, "src", "dst", (F.col("mult") / F.col("out_degree")).alias("w")
     )
-    total = adj.count()
-    threshold = max(min_split_fanout, math.ceil(total / (4 * parts)) if total else 1)
-    hot = deg.where(F.col("fanout") > threshold).select(
-        *keys, "src", F.ceil(F.col("fanout") / F.lit(threshold)).cast("int").alias("buckets")
-    )
-    has_hot = hot.limit(1).count() > 0
-    weighted = adj.join(deg.select(*keys, "src", "out_degree"), [*keys, "src"])
-    if has_hot:
+    hot_edges = None
+    if hot.limit(1).count() > 0:
         hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-        weighted = weighted.join(F.broadcast(hot), [*keys, "src"], "left")
-        bucket = F.when(
-            F.col("buckets").isNull(), F.lit(0)
-        ).otherwise(F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int"))
+        hot_edges = weighted.join(F.broadcast(hot), [*keys, "src"], "left_semi").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        weighted = weighted.join(F.broadcast(hot), [*keys, "src"], "left_anti")
+        hot_edges.count()
     else:
         hot = None
-        bucket = F.lit(0)
-    prepared = (
-        weighted.select(
-            *keys,
-            "src",
-            bucket.alias("bucket"),
-            "dst",
-            (F.col("mult") / F.col("out_degree")).alias("w"),
-        )
-        .repartition(parts, *keys, "src", "bucket")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    prepared = weighted.repartition(parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
-    return PreparedGraph(prepared, hot, keys, parts)
-
-
-def _spread(ranks: DataFrame, graph: PreparedGraph) -> DataFrame:
-    """Rank rows keyed like the prepared edges: ``(*keys, src, bucket, rank)``."""
-    keys = graph.keys
-    r = ranks.select(*keys, F.col("page_id").alias("src"), "rank")
-    if graph.hot is None:
-        return r.withColumn("bucket", F.lit(0))
-    r = r.join(F.broadcast(graph.hot), [*keys, "src"], "left")
-    buckets = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
-    return r.select(*keys, "src", F.explode(buckets).alias("bucket"), "rank")
+    deg.unpersist()
+    return PreparedGraph(prepared, hot_edges, hot, keys, parts)
 
 
 def contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
     """``(*keys, page_id, received)``: summed ``rank * w`` per destination."""
     keys = graph.keys
-    joined = graph.edges.join(_spread(ranks, graph), [*keys, "src", "bucket"])
-    return joined.groupBy(*keys, F.col("dst").alias("page_id")).agg(
-        F.sum(F.col("rank") * F.col("w")).alias("received")
-    )
+    r = ranks.select(*keys, F.col("page_id").alias("src"), "rank")
+    parts = graph.edges.join(r, [*keys, "src"]).select(*keys, "dst", (F.col("rank") * F.col("w")).alias("c"))
+    if graph.hot is not None:
+        hot_ranks = r.join(F.broadcast(graph.hot), [*keys, "src"], "left_semi")
+        from_hot = graph.hot_edges.join(F.broadcast(hot_ranks), [*keys, "src"]).select(
+            *keys, "dst", (F.col("rank") * F.col("w")).alias("c")
+        )
+        parts = parts.unionByName(from_hot)
+    return parts.groupBy(*keys, F.col("dst").alias("page_id")).agg(F.sum("c").alias("received"))
 
 
 def rank_step(
@@ -152,19 +140,22 @@ def rank_step(
     beta: float | Column = 1.0,
     n: DataFrame | int | None = None,
     teleport: DataFrame | None = None,
+    teleport_covers_all: bool = False,
 ) -> DataFrame:
     """One round. Returns ``(*keys, page_id, rank)``.
 
     Without ``teleport``: receiving pages get ``(1 - beta)/N + beta * received``; ``n``
     gives N (an int for one graph or a ``(*keys, n)`` frame), unused when beta is 1.
     With ``teleport`` ``(*keys, page_id, share)``: every page in it or receiving gets
-    ``beta * received + share``.
+    ``beta * received + share``. ``teleport_covers_all`` says every receiving page is
+    in ``teleport``, which keeps the teleport table's partitioning for the next round.
     """
     keys = graph.keys
     got = contributions(graph, ranks)
     b = beta if isinstance(beta, Column) else F.lit(float(beta))
     if teleport is not None:
-        both = got.join(teleport, [*keys, "page_id"], "full_outer")
+        how = "left" if teleport_covers_all else "full_outer"
+        both = teleport.join(got, [*keys, "page_id"], how)
         value = b * F.coalesce(F.col("received"), F.lit(0.0)) + F.coalesce(F.col("share"), F.lit(0.0))
         return both.select(*keys, "page_id", value.alias("rank"))
     if isinstance(beta, (int, float)) and float(beta) == 1.0:
@@ -182,7 +173,9 @@ def rank_step(
 class RoundState:
     """Where round vectors are kept: reliable checkpoints, or a resumable state folder.
 
-    With a state folder, the vector of every saved round is written to
+    Without a folder a vector is persisted, checkpointed to the session's
+    checkpoint directory (computed once, then written from the cache) and
+    released. With a state folder, the vector of every saved round is written to
     ``<folder>/ranks/round=<r>`` and only then a one-row marker to
     ``<folder>/done/round=<r>``; a restarted run picks up the newest marked round.
     """
@@ -210,7 +203,10 @@ class RoundState:
 
     def save(self, ranks: DataFrame, round_no: int) -> DataFrame:
         if self.state_dir is None:
-            return ranks.checkpoint(eager=True)
+            cached = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            saved = cached.checkpoint(eager=True)
+            cached.unpersist()
+            return saved
         ranks.write.mode("overwrite").parquet(f"{self.state_dir}/ranks/round={round_no}")
         self.spark.range(1).select(F.lit(round_no).alias("round")).write.mode("overwrite").parquet(
             f"{self.state_dir}/done/round={round_no}"
@@ -225,6 +221,7 @@ def iterate(
     beta: float | Column = 1.0,
     n: DataFrame | int | None = None,
     teleport: DataFrame | None = None,
+    teleport_covers_all: bool = False,
     checkpoint_every: int = 5,
     state_dir: str | None = None,
     on_round=None,
@@ -238,9 +235,14 @@ def iterate(
     state = RoundState(spark, state_dir)
     done = min(state.latest(), rounds)
     ranks = state.load(done) if done else start
+    # With split sources each vector feeds two joins; saving every round keeps
+    # each vector computed once and the plans small.
+    every = 1 if graph.hot is not None else checkpoint_every
     for r in range(done + 1, rounds + 1):
-        ranks = rank_step(graph, ranks, beta=beta, n=n, teleport=teleport)
-        if r % checkpoint_every == 0 or r == rounds:
+        ranks = rank_step(
+            graph, ranks, beta=beta, n=n, teleport=teleport, teleport_covers_all=teleport_covers_all
+        )
+        if r % every == 0 or r == rounds:
             ranks = state.save(ranks, r)
         if on_round is not None:
             on_round(r, ranks)
@@ -298,12 +300,14 @@ def pagerank_all_nodes(
         node_ids.withColumnRenamed("page_id", "dst"), "dst", "left_semi"
     )
     graph = prepare_graph(inside, **kw)
-    teleport = node_ids.select("page_id", F.lit((1.0 - beta) / n).alias("share")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    teleport = (
+        node_ids.select("page_id", F.lit((1.0 - beta) / n).alias("share"))
+        .repartition(graph.partitions, "page_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     start = node_ids.select("page_id", F.lit(1.0 / n).alias("rank"))
     return iterate(
-        graph, start, rounds, beta=beta, teleport=teleport,
+        graph, start, rounds, beta=beta, teleport=teleport, teleport_covers_all=True,
         checkpoint_every=checkpoint_every, state_dir=state_dir,
     )
 

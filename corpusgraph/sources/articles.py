@@ -41,7 +41,9 @@ def _valid(fields: Column) -> Column:
 def distinct_lines(article_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each delivered line once: copies share ``(source_file, line_no)``."""
     cols = columns or ["source_file", "line_no", "value"]
-    return article_lines.select(*cols).dropDuplicates(_LINE_KEY)
+    # Copies are equal in every column, so a distinct over the selected columns
+    # keeps one of each; it plans as a hash aggregate rather than a sort.
+    return article_lines.select(*cols).distinct()
 
 
 def load_articles(article_lines: DataFrame, extra: list[str] | None = None) -> DataFrame:

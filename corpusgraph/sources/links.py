@@ -36,7 +36,9 @@ def parsed_link_lines(link_lines: DataFrame, extra: list[str] | None = None) ->
     """Every distinct line with ``src`` (null when unusable), the text after ``: `` and
     ``has_dst``, whether that text holds at least one digit-only token."""
     extra = extra or []
-    lines = link_lines.select(*_LINE_KEY, "value", *extra).dropDuplicates(_LINE_KEY)
+    # Copies of a line are equal in every column, so a distinct over the selected
+    # columns keeps one of each; it plans as a hash aggregate on all of them.
+    lines = link_lines.select(*_LINE_KEY, "value", *extra).distinct()
     at, head, rest = _parts()
     src = F.when((at > 0) & head.rlike(r"^[0-9]+$"), head.try_cast("bigint"))
     has_dst = rest.rlike(r"(\A| )[0-9]+( |\z)")
