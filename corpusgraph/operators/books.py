@@ -98,18 +98,22 @@ def book_unigrams(books: DataFrame) -> DataFrame:
 
 def book_bigrams(books: DataFrame) -> DataFrame:
     """One row per adjacent word pair of each marked body: ``(book_id, pos, ngram)``."""
-    pairs = books.select(
-        "book_id", F.posexplode(adjacent_pairs(book_marked_tokens("body"))).alias("pos", "pair")
-    )
+    marked = books.select("book_id", book_marked_tokens("body").alias("m"))
+    pairs = marked.select("book_id", F.posexplode(adjacent_pairs(F.col("m"))).alias("pos", "pair"))
     return pairs.select("book_id", "pos", pair_text(F.col("pair")).alias("ngram"))
 
 
-def _with_grams(books: DataFrame, n: int) -> Column:
+def _grams(books: DataFrame, n: int, attributes: list[str]) -> DataFrame:
+    """``(*attributes, g)`` with ``g`` the array of a book's unigrams or bigrams.
+
+    The token array is a column before the pairs are formed, so the body is
+    tokenised once per book.
+    """
     if n == 1:
-        return book_tokens("body")
+        return books.select(*attributes, book_tokens("body").alias("g"))
     if n == 2:
-        pairs = adjacent_pairs(book_marked_tokens("body"))
-        return F.transform(pairs, pair_text)
+        marked = books.select(*attributes, book_marked_tokens("body").alias("m"))
+        return marked.select(*attributes, F.transform(adjacent_pairs(F.col("m")), pair_text).alias("g"))
     raise ValueError("n must be 1 (unigrams) or 2 (bigrams)")
 
 
@@ -121,7 +125,7 @@ def weighted_grams(books: DataFrame, n: int, attributes: list[str]) -> DataFrame
     occurrences and volumes with a single partially aggregated shuffle. Distinctness
     is decided inside the book's row, which is valid because book ids are unique.
     """
-    grams = books.select(*attributes, _with_grams(books, n).alias("g"))
+    grams = _grams(books, n, attributes)
     both = grams.select(
         *attributes,
         F.explode(
@@ -185,9 +189,8 @@ def all_profiles(books: DataFrame) -> DataFrame:
     arrays are built once and feed the four profiles, so the books are parsed and
     tokenised a single time; one shuffle on ``(profile, ngram, attribute)`` follows.
     """
-    uni = book_tokens("body")
-    bi = F.transform(adjacent_pairs(book_marked_tokens("body")), pair_text)
-    base = books.select("year", "author", uni.alias("u"), bi.alias("b"))
+    tokens = books.select("year", "author", book_tokens("body").alias("u"), book_marked_tokens("body").alias("m"))
+    base = tokens.select("year", "author", "u", F.transform(adjacent_pairs(F.col("m")), pair_text).alias("b"))
     stacked = base.select(
         F.explode(
             F.array(

@@ -71,3 +71,69 @@ def document_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.top_sentences(sentence_scores(spark, data_dir))
+
+
+def approx_article_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.sketches import approx_article_length_quantiles as quantiles
+
+    return quantiles(_inputs.articles(spark, data_dir))
+
+
+def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.similarity import near_duplicate_articles as near
+
+    return near(tf.article_terms(_inputs.articles(spark, data_dir)))
+
+
+def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.similarity import similar_articles as similar
+
+    return similar(tfidf_weights(spark, data_dir))
+
+
+REFRESH_SPLIT = "2026-02-15 00:00:00"
+
+
+def incremental_tfidf_refresh(spark: SparkSession, data_dir: str, split_at: str = REFRESH_SPLIT) -> DataFrame:
+    """Store term state for lines that arrived before ``split_at`` (UTC), merge the rest.
+
+    The result equals a TF-IDF run over the whole table; only the documents touched
+    by the later lines are re-counted.
+    """
+    from pyspark.sql import functions as F
+
+    from corpusgraph.operators.incremental import (
+        VersionedStore,
+        merge_term_increment,
+        store_term_state,
+        weights_from_state,
+    )
+    from corpusgraph.session import run_folder
+
+    lines = read_table(spark, data_dir, "article_lines")
+    cut = F.to_timestamp(F.lit(split_at))
+    store = VersionedStore(spark, run_folder(spark, "tfidf-state"))
+    # Copies of a line are equal in every column, so both halves see whole lines.
+    from corpusgraph.sources.articles import load_articles as parse
+
+    store_term_state(store, parse(lines.where(F.col("arrived_at") < cut)))
+    merge_term_increment(store, parse(lines.where(F.col("arrived_at") >= cut)))
+    return weights_from_state(store)
+
+
+def article_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every article, upserted batch by batch (one batch per arrival week)."""
+    from pyspark.sql import functions as F
+
+    from corpusgraph.operators.incremental import VersionedStore, upsert_latest_articles
+    from corpusgraph.session import run_folder
+
+    valid = _inputs.articles(spark, data_dir, extra=["arrived_at", "edited_at"]).withColumn(
+        "batch", F.date_trunc("week", "arrived_at")
+    )
+    store = VersionedStore(spark, run_folder(spark, "article-snapshot"))
+    weeks = [r[0] for r in valid.select("batch").distinct().orderBy("batch").collect()]
+    for week in weeks:
+        upsert_latest_articles(store, valid.where(F.col("batch") == F.lit(week)).drop("batch"))
+    snap = store.read("snapshot")
+    return snap.select("doc_id", "title", "text", "edited_at", "source_file", "line_no")

@@ -52,3 +52,69 @@ def bigrams_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigrams_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bigrams_by_author(_inputs.books(spark, data_dir))
+
+
+def book_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import book_token_stats as stats
+
+    return stats(_inputs.books(spark, data_dir))
+
+
+def author_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import author_vocabulary as vocab
+
+    return vocab(_inputs.books(spark, data_dir))
+
+
+def ngram_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import ngram_year_trend as trend
+
+    return trend(_inputs.books(spark, data_dir))
+
+
+def first_year_of_unigram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import first_year_of_unigram as first
+
+    return first(_inputs.books(spark, data_dir))
+
+
+def distinctive_unigrams_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import distinctive_unigrams_by_year as distinctive
+
+    return distinctive(_inputs.books(spark, data_dir))
+
+
+def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import bigram_collocations as colloc
+
+    return colloc(_inputs.books(spark, data_dir))
+
+
+def duplicate_book_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.book_stats import duplicate_book_texts as dups
+
+    return dups(book_sections(spark, data_dir))
+
+
+def approx_distinct_unigrams_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.sketches import approx_distinct_unigrams_by_year as approx
+
+    return approx(_inputs.books(spark, data_dir))
+
+
+def approx_top_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.sketches import approx_top_unigrams as top
+
+    return top(_inputs.books(spark, data_dir))
+
+
+def near_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.similarity import near_duplicate_books as near
+
+    return near(_inputs.books(spark, data_dir))
+
+
+def author_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.similarity import author_attribution as attribute
+
+    return attribute(_inputs.books(spark, data_dir))

@@ -81,3 +81,136 @@ def farm_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return lf.build_farm(_inputs.titles(spark, data_dir), _inputs.edges(spark, data_dir)).links
+
+
+def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return g.link_graph_profile(_inputs.edges(spark, data_dir), _inputs.titles(spark, data_dir))
+
+
+def merged_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.sources.links import load_links as parse
+    from corpusgraph.sources.tables import read_table
+
+    return g.merged_adjacency(parse(read_table(spark, data_dir, "link_lines"), keep_line=True))
+
+
+def dead_end_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return g.dead_end_pruning(_inputs.edges(spark, data_dir))
+
+
+def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 25) -> DataFrame:
+    """Pages and total rank after each round, ideal and taxed variants ranked in one loop."""
+    edges = _inputs.edges(spark, data_dir)
+    keyed = edges.select(F.explode(F.array(F.lit("ideal"), F.lit("taxed"))).alias("variant"), "src", "dst")
+    graph = pr.prepare_graph(keyed, keys=["variant"])
+    n = pr.source_counts(keyed, ["variant"])
+    beta = F.when(F.col("variant") == "ideal", F.lit(1.0)).otherwise(F.lit(0.85))
+    stats = []
+
+    def record(r, ranks):
+        stats.append(
+            ranks.groupBy("variant").agg(
+                F.count("*").alias("pages"), F.sum("rank").alias("total")
+            ).select("variant", F.lit(r).cast("int").alias("round"), "pages", "total")
+        )
+
+    pr.iterate(graph, pr.initial_ranks(keyed, ["variant"]), rounds, beta=beta, n=n,
+               checkpoint_every=1, on_round=record)
+    result = stats[0]
+    for s in stats[1:]:
+        result = result.unionByName(s)
+    return result
+
+
+def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.pagerank_converged(_inputs.edges(spark, data_dir))
+
+
+def topic_sensitive_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    topic = lf.title_search(_inputs.titles(spark, data_dir))
+    return pr.topic_sensitive_pagerank(_inputs.edges(spark, data_dir), topic)
+
+
+def keyword_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword pages ordered by taxed PageRank (0 when unranked), with their place."""
+    candidates = lf.title_search(_inputs.titles(spark, data_dir))
+    ranks = pagerank_taxed(spark, data_dir)
+    joined = candidates.join(ranks, "page_id", "left").select(
+        "page_id", "title", F.coalesce("rank", F.lit(0.0)).alias("rank")
+    )
+    placed = pr.global_place(joined, [F.round("rank", pr.RANK_PLACES).desc(), F.col("page_id")])
+    return placed.select("place", "page_id", "title", "rank")
+
+
+def _target_standing(ranks: DataFrame, candidates: DataFrame, target_id: int, keys: list[str]) -> DataFrame:
+    """Per key: target rank (0 if unranked) and place among the candidates."""
+    cand = candidates.join(ranks, [*keys, "page_id"], "left").select(
+        *keys, "page_id", F.coalesce("rank", F.lit(0.0)).alias("rank")
+    )
+    t = cand.where(F.col("page_id") == target_id).select(*keys, F.col("rank").alias("t_rank"))
+    above = cand.join(t, keys).where(
+        (F.round("rank", pr.RANK_PLACES) > F.round("t_rank", pr.RANK_PLACES))
+        | ((F.round("rank", pr.RANK_PLACES) == F.round("t_rank", pr.RANK_PLACES)) & (F.col("page_id") < target_id))
+    )
+    counts = cand.groupBy(*keys).agg(F.count("*").alias("candidates"))
+    higher = above.groupBy(*keys).agg(F.count("*").alias("higher"))
+    return (
+        t.join(counts, keys)
+        .join(higher, keys, "left")
+        .select(
+            *keys,
+            F.col("t_rank").alias("target_rank"),
+            (F.coalesce("higher", F.lit(0)) + 1).cast("long").alias("target_place"),
+            "candidates",
+        )
+    )
+
+
+def link_bomb_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rank and place among keyword pages before and after the link farm."""
+    titles = _inputs.titles(spark, data_dir)
+    edges = _inputs.edges(spark, data_dir)
+    farm = lf.build_farm(titles, edges)
+    graphs = edges.select(F.lit("before").alias("variant"), "src", "dst").unionByName(
+        farm.links.select(F.lit("after").alias("variant"), "src", "dst")
+    )
+    graph = pr.prepare_graph(graphs, keys=["variant"])
+    ranks = pr.iterate(graph, pr.initial_ranks(graphs, ["variant"]), 25, beta=1.0)
+    cands = farm.pages.where(F.col("role") != "farm").select("page_id")
+    cands = cands.select(F.explode(F.array(F.lit("before"), F.lit("after"))).alias("variant"), "page_id")
+    standing = _target_standing(ranks, cands, farm.target_id, ["variant"])
+    return standing.select(
+        "variant", F.lit(farm.target_id).cast("long").alias("target_id"), "target_rank", "target_place", "candidates"
+    )
+
+
+def farm_size_sweep(spark: SparkSession, data_dir: str, factors: tuple[int, ...] = (1, 2, 3, 4)) -> DataFrame:
+    """Target standing for several farm sizes, all graphs ranked in one loop."""
+    titles = _inputs.titles(spark, data_dir)
+    edges = _inputs.edges(spark, data_dir)
+    links, topic, target_id, m, _ = lf.farm_graphs(titles, edges, list(factors))
+    graph = pr.prepare_graph(links, keys=["factor"])
+    ranks = pr.iterate(graph, pr.initial_ranks(links, ["factor"]), 25, beta=1.0)
+    each = F.explode(F.array(*[F.lit(int(f)) for f in factors])).alias("factor")
+    cands = topic.select("page_id").unionByName(
+        spark.range(1).select(F.lit(target_id).cast("long").alias("page_id"))
+    ).select(each, "page_id")
+    standing = _target_standing(ranks, cands, target_id, ["factor"])
+    best_topic = (
+        topic.select(each, "page_id")
+        .join(ranks, ["factor", "page_id"], "left")
+        .groupBy("factor")
+        .agg(F.max(F.coalesce("rank", F.lit(0.0))).alias("best_topic_rank"))
+    )
+    factor_rows = spark.range(1).select(each)
+    return (
+        factor_rows.join(standing, "factor", "left")
+        .join(best_topic, "factor", "left")
+        .select(
+            F.col("factor").cast("int").alias("factor"),
+            (F.col("factor") * F.lit(m)).cast("long").alias("farm_pages"),
+            F.coalesce("target_rank", F.lit(0.0)).alias("target_rank"),
+            "target_place",
+            F.coalesce("best_topic_rank", F.lit(0.0)).alias("best_topic_rank"),
+        )
+    )
