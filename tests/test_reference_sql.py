@@ -11,7 +11,7 @@ import os
 import pytest
 
 from corpusgraph import plans
-from corpusgraph.plans import articles, books, links
+from corpusgraph.plans import articles, books, jobs, links
 from tests.compare import assert_same_rows, duckdb_rows
 
 MODULES = [books, articles, links]
@@ -23,6 +23,9 @@ def query_function(name):
         fn = getattr(m, name, None)
         if fn is not None:
             return fn
+    fn = getattr(jobs, f"{name}_run", None)
+    if fn is not None:
+        return fn
     raise LookupError(name)
 
 
