@@ -39,7 +39,7 @@ def test_sections_authors_years(parsed, raw):
     assert rows["b4"].author == "Cy" and rows["b4"].year == "1999"
     # Only the first Author line counts, even when empty; five digits give the first four.
     assert rows["b6"].author == "" and rows["b6"].year == "1234"
-    assert rows["b2"].body.startswith(" START ***\r\n")
+    assert rows["b2"].body.startswith("\r\nThe cat")
     assert [r.book_id for r in quarantined_books(raw).collect()] == ["b5"]
     firsts = {r.book_id: r.author_first for r in books.book_authors(parsed).collect()}
     assert firsts["b2"] == "Ben"
