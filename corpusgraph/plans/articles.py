@@ -137,3 +137,15 @@ def article_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert_latest_articles(store, valid.where(F.col("batch") == F.lit(week)).drop("batch"))
     snap = store.read("snapshot")
     return snap.select("doc_id", "title", "text", "edited_at", "source_file", "line_no")
+
+
+def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.models import article_clusters as clusters
+
+    return clusters(_inputs.articles(spark, data_dir))
+
+
+def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.models import article_topics as topics
+
+    return topics(_inputs.articles(spark, data_dir))

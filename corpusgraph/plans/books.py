@@ -118,3 +118,9 @@ def author_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusgraph.operators.similarity import author_attribution as attribute
 
     return attribute(_inputs.books(spark, data_dir))
+
+
+def book_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from corpusgraph.operators.models import book_year_estimate as estimate
+
+    return estimate(_inputs.books(spark, data_dir))
