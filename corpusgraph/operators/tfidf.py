@@ -45,7 +45,9 @@ def inverse_doc_frequency(counts: DataFrame, n_docs: DataFrame) -> DataFrame:
 
     ``n_docs`` is a one-row frame; it enters as a scalar subquery, evaluated once.
     """
-    df = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
+    # Every row has a positive freq; counting on it keeps the counts aggregate the
+    # same as in the TF branch, so one shuffle of the counts serves both.
+    df = counts.groupBy("term").agg(F.count_if(F.col("freq") > 0).alias("doc_freq"))
     n = n_docs.select(F.col("n_docs").cast("double")).scalar()
     return df.select("term", "doc_freq", F.log10(n / F.col("doc_freq")).alias("idf"))
 
@@ -61,9 +63,14 @@ def term_frequency(counts: DataFrame, base: float = 0.5, scale: float = 0.5) ->
     )
 
 
-def tfidf_table(articles: DataFrame) -> DataFrame:
-    """``(doc_id, term, freq, tf, doc_freq, tfidf)`` for every document and term."""
-    counts = term_counts(articles)
+def tfidf_table(articles: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, term, freq, tf, doc_freq, tfidf)`` for every document and term.
+
+    ``counts`` may pass in term counts of ``articles`` already computed (for example
+    persisted by a job), so the text is tokenised once for both the TF and the
+    document-frequency branches.
+    """
+    counts = term_counts(articles) if counts is None else counts
     idf = inverse_doc_frequency(counts, corpus_size(articles))
     tf = term_frequency(counts)
     return tf.join(idf, "term").select(

@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """``{query name: DuckDB SQL}`` for every query with a reference statement."""
+def duckdb_sql() -> dict[str, str]:
+    """``{query name: DuckDB SQL}`` for every query with a DuckDB statement."""
     folder = resources.files(__name__) / "sql"
     return {
         entry.name[: -len(".sql")]: entry.read_text()

@@ -1,7 +1,8 @@
 """Batch jobs that read raw inputs and write their results as text folders.
 
 Each job takes its inputs as DataFrames and its output folder as a path, writes
-the outputs, and returns what it wrote, read back from the folders. The
+the outputs, and returns its result: read back from the folders where the job
+is a round trip, otherwise the persisted table the folders were written from. The
 ``*_run`` functions bind a job to a data folder and a fresh output folder below
 the session's checkpoint directory.
 """
@@ -83,10 +84,13 @@ def tfidf_job(article_lines: DataFrame, out: str) -> DataFrame:
     """
     out = out.rstrip("/")
     quarantined_articles(article_lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    table = tfm.tfidf_table(load_articles(article_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    articles = load_articles(article_lines)
+    counts = tfm.term_counts(articles).persist(StorageLevel.MEMORY_AND_DISK)
+    table = tfm.tfidf_table(articles, counts).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_term_table(table, f"{out}/counts", "freq")
     sinks.write_term_table(table, f"{out}/tf", "tf")
     sinks.write_term_table(table, f"{out}/weights", "tfidf")
+    counts.unpersist()
     return table
 
 

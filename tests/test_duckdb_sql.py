@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the same rows as DuckDB.
+"""Every query with a DuckDB statement returns the same rows as DuckDB.
 
 Runs over the ``sf0.01`` tables and the ``odd`` tables (nulls, repeated rows,
 repeated keys).
@@ -15,7 +15,7 @@ from corpusgraph.plans import articles, books, jobs, links
 from tests.compare import assert_same_rows, duckdb_rows
 
 MODULES = [books, articles, links]
-SQL = plans.reference_sql()
+SQL = plans.duckdb_sql()
 
 
 def query_function(name):
@@ -31,7 +31,7 @@ def query_function(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_duckdb_sql(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     result = query_function(name)(spark, path)
     cols, expected = duckdb_rows(path, SQL[name])
