@@ -94,7 +94,11 @@ def prepare_graph(
     keys = keys or []
     spark = edges.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    adj = edges.groupBy(*keys, "src", "dst").agg(F.count("*").alias("mult"))
+    # Parsing the edges is the costly part; the collapsed edges feed both the
+    # degrees and the weighted table, so they are computed once and kept.
+    adj = edges.groupBy(*keys, "src", "dst").agg(F.count("*").alias("mult")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     deg = adj.groupBy(*keys, "src").agg(
         F.sum("mult").alias("out_degree"), F.count("*").alias("fanout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -117,6 +121,7 @@ def prepare_graph(
     prepared = weighted.repartition(parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
     prepared.count()
     deg.unpersist()
+    adj.unpersist()
     return PreparedGraph(prepared, hot_edges, hot, keys, parts)
 
 
@@ -124,7 +129,11 @@ def contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
     """``(*keys, page_id, received)``: summed ``rank * w`` per destination."""
     keys = graph.keys
     r = ranks.select(*keys, F.col("page_id").alias("src"), "rank")
-    parts = graph.edges.join(r, [*keys, "src"]).select(*keys, "dst", (F.col("rank") * F.col("w")).alias("c"))
+    # The edges and the vector share their partitioning, so a hash join built on
+    # the vector's partition streams the persisted edges with no shuffle or sort.
+    parts = graph.edges.join(r.hint("shuffle_hash"), [*keys, "src"]).select(
+        *keys, "dst", (F.col("rank") * F.col("w")).alias("c")
+    )
     if graph.hot is not None:
         hot_ranks = r.join(F.broadcast(graph.hot), [*keys, "src"], "left_semi")
         from_hot = graph.hot_edges.join(F.broadcast(hot_ranks), [*keys, "src"]).select(
