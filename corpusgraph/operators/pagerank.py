@@ -52,6 +52,17 @@ class PreparedGraph:
     hot: DataFrame | None  # (*keys, src) of split sources; at most 4 * partitions rows
     keys: list[str] = field(default_factory=list)
     partitions: int = 8
+    sources: int = 0  # distinct (keys, src) pairs: N for a single graph
+
+    def source_ranks(self) -> DataFrame:
+        """``(*keys, page_id)`` of every source, read from the persisted edges.
+
+        The edges are partitioned by source, so the distinct needs no shuffle.
+        """
+        srcs = self.edges.select(*self.keys, "src").distinct()
+        if self.hot is not None:
+            srcs = srcs.unionByName(self.hot.select(*self.keys, "src"))
+        return srcs.withColumnRenamed("src", "page_id")
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -102,7 +113,8 @@ def prepare_graph(
     deg = adj.groupBy(*keys, "src").agg(
         F.sum("mult").alias("out_degree"), F.count("*").alias("fanout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    total = deg.agg(F.sum("fanout")).first()[0] or 0
+    stats = deg.agg(F.sum("fanout"), F.count("*")).first()
+    total, sources = stats[0] or 0, stats[1]
     threshold = max(min_split_fanout, math.ceil(total / (4 * parts)))
     hot = deg.where(F.col("fanout") > threshold).select(*keys, "src")
     weighted = adj.join(deg.select(*keys, "src", "out_degree"), [*keys, "src"]).select(
@@ -122,7 +134,7 @@ def prepare_graph(
     prepared.count()
     deg.unpersist()
     adj.unpersist()
-    return PreparedGraph(prepared, hot_edges, hot, keys, parts)
+    return PreparedGraph(prepared, hot_edges, hot, keys, parts, sources)
 
 
 def contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
@@ -268,12 +280,11 @@ def pagerank(
 ) -> DataFrame:
     """Ranks ``(page_id, rank)`` after exactly ``rounds`` rounds over ``(src, dst)`` edges."""
     graph = prepare_graph(edges, min_split_fanout=min_split_fanout)
-    n = None
-    if beta != 1.0:
-        n = edges.select("src").distinct().count()
+    n = graph.sources
+    start = graph.source_ranks().select("page_id", F.lit(1.0 / n if n else 0.0).alias("rank"))
     result = iterate(
         graph,
-        initial_ranks(edges),
+        start,
         rounds=rounds,
         beta=beta,
         n=n,
@@ -370,8 +381,8 @@ def pagerank_converged(
     distance test reads materialised data; only the distance returns to the driver.
     """
     graph = prepare_graph(edges, **kw)
-    n = edges.select("src").distinct().count()
-    ranks = initial_ranks(edges)
+    n = graph.sources
+    ranks = graph.source_ranks().select("page_id", F.lit(1.0 / n if n else 0.0).alias("rank"))
     state = RoundState(edges.sparkSession, None)
     ranks = state.save(ranks, 0)
     rounds = 0
