@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpusgraph.llm.sharding import curve_shards
+from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.token_archive import read_tokens, write_tokens
 from corpusgraph.llm.token_counts import count_tokens
+from corpusgraph.llm.warc import read_headers, write_records
 from corpusgraph.session import run_folder
 from corpusgraph.sources.tables import read_table
 
@@ -27,3 +31,30 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     parts = write_tokens(docs, run_folder(spark, "tokens"), byte_tokenizer())
     return read_tokens(spark, parts, docs.schema["doc_id"].dataType.simpleString())
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record and list the records read back."""
+    archive = run_folder(spark, "archive")
+    write_records(read_table(spark, folder, "pages"), archive, min_bytes=0)
+    return read_headers(spark, archive).withColumnRenamed("id", "page_id")
+
+
+def curve_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in one of eight equally filled shards of similar source, language and size."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    ).withColumn("magnitude", F.log2("size"))
+    placed = curve_shards(rows, ("source", "lang", "magnitude"), 8, ("doc_id", "size", "text_crc32"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates it belongs to."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, radius=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
