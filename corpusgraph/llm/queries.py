@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusgraph.llm.decontaminate import find_contamination
+from corpusgraph.llm.mixing import mix_sources
 from corpusgraph.llm.sharding import curve_shards
 from corpusgraph.llm.simhash import near_duplicates
+from corpusgraph.llm.sizing import word_list
 from corpusgraph.llm.token_archive import read_tokens, write_tokens
 from corpusgraph.llm.token_counts import count_tokens
 from corpusgraph.llm.warc import read_headers, write_records
@@ -58,3 +61,26 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=4, radius=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+#: Weights of the sources by name in turn, how they change during training, and the mix's size.
+SOURCE_WEIGHTS, SOURCE_RAMPS, MIX_SHARE, MIX_REPEATS = (3, 1, 2), (-0.5, 0.0, 0.5), 1.5, 2
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes, and when."""
+    docs = read_table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", F.size(word_list(F.col("text"))).cast("long").alias("size"))
+    mixed = mix_sources(sized, SOURCE_WEIGHTS, SOURCE_RAMPS, MIX_SHARE, MIX_REPEATS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "turns")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = find_contamination(docs.select("doc_id", "text"), items, window=10)
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
