@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusgraph.llm.decontaminate import find_contamination
@@ -14,6 +14,7 @@ from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.sizing import word_list
 from corpusgraph.llm.token_archive import read_tokens, write_tokens
 from corpusgraph.llm.token_counts import count_tokens
+from corpusgraph.llm.toxicity import Model, fit, score_toxicity
 from corpusgraph.llm.warc import read_headers, write_records
 from corpusgraph.session import run_folder
 from corpusgraph.sources.tables import read_table
@@ -84,3 +85,29 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def _held_out() -> Column:
+    """Whether a document's label is kept from the model, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> Model:
+    """A model learned from the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    return fit(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the passages that show it."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, folder, docs))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "passages",
+    )
