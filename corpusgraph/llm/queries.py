@@ -12,6 +12,7 @@ from corpusgraph.llm.mixing import mix_sources
 from corpusgraph.llm.sharding import curve_shards
 from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.sizing import word_list
+from corpusgraph.llm.substrings import drop_repeats
 from corpusgraph.llm.token_archive import read_tokens, write_tokens
 from corpusgraph.llm.token_counts import count_tokens
 from corpusgraph.llm.toxicity import Model, fit, score_toxicity
@@ -111,3 +112,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    kept = drop_repeats(read_table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
