@@ -55,18 +55,27 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(first: np.ndarray, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Text, first window, number of windows and anchor of each run of windows with one anchor."""
-    anchors = _least(_rolled(hashes, GRAM, 1), window - GRAM + 1)
+    """Each run of windows with one anchor: text, first window, windows, anchor, and if it holds that twice."""
+    grams, width = _rolled(hashes, GRAM, 1), window - GRAM + 1
+    # The high bits order the word runs, the low ones tell the first and the last place of the least.
+    place, low = np.arange(len(grams), dtype=np.uint64), np.uint64((1 << 28) - 1)
+    leftmost = (_least(grams & ~low | place, width) & low).astype(np.int64)
+    rightmost = (low - (_least(grams & ~low | (low - place), width) & low)).astype(np.int64)
+    anchors, twice = grams[leftmost], leftmost != rightmost
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(anchors)]
     place = np.arange(len(anchors)) - first[text]
     inside = np.flatnonzero(place + window <= np.diff(first)[text])
-    text, place, anchors = text[inside], place[inside], anchors[inside]
+    text, place, anchors, twice = text[inside], place[inside], anchors[inside], twice[inside]
+    if not len(text):
+        return text, place, text, anchors, twice
     new = np.ones(len(text), bool)
     new[1:] = (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])
     starts = np.flatnonzero(new)
     since = np.arange(len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
+    twice |= since >= width
     starts = np.flatnonzero(since % RUN == 0)
-    return text[starts], place[starts], np.diff(np.append(starts, len(text))), anchors[starts]
+    sizes = np.diff(np.append(starts, len(text)))
+    return text[starts], place[starts], sizes, anchors[starts], np.logical_or.reduceat(twice, starts)
 
 
 class WaveletMatrix:
@@ -172,20 +181,19 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             first, words = words_of(block.column("text"))
-            text, start, n, anchors = anchored_runs(first, word_hashes(words), window)
+            text, start, n, anchors, twice = anchored_runs(first, word_hashes(words), window)
             yield pa.RecordBatch.from_arrays(
                 [block.column("digest").take(pa.array(text)), pa.array(anchors.view(np.int64)),
-                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-                ["digest", "anchor", "start", "n"],
+                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(twice)],
+                ["digest", "anchor", "start", "n", "twice"],
             )
 
-    runs = docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int")
+    runs = docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean")
     place = F.struct("digest", "start")
     known = runs.groupBy("anchor").agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("n").alias("n")
+        F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("twice").alias("twice")
     )
-    # A run longer than one window has word runs holds its anchor twice, as periodic text does.
-    known = known.where((F.col("low") != F.col("high")) | (F.col("n") > window - GRAM + 1)).select("anchor", (F.col("seen") >= MANY).alias("many"))
+    known = known.where((F.col("low") != F.col("high")) | F.col("twice"))  # periodic text repeats itself.select("anchor", (F.col("seen") >= MANY).alias("many"))
     again = runs.join(known, "anchor").groupBy("digest", "start").agg(
         F.first("n").alias("n"), F.first("anchor").alias("anchor"), F.first("many").alias("many")
     )
