@@ -193,7 +193,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     known = runs.groupBy("anchor").agg(
         F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("twice").alias("twice")
     )
-    known = known.where((F.col("low") != F.col("high")) | F.col("twice"))  # periodic text repeats itself.select("anchor", (F.col("seen") >= MANY).alias("many"))
+    # Periodic text repeats itself even where its anchor has one run.
+    known = known.where((F.col("low") != F.col("high")) | F.col("twice")).select("anchor", (F.col("seen") >= MANY).alias("many"))
     again = runs.join(known, "anchor").groupBy("digest", "start").agg(
         F.first("n").alias("n"), F.first("anchor").alias("anchor"), F.first("many").alias("many")
     )
