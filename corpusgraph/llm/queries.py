@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusgraph.llm.decontaminate import find_contamination
 from corpusgraph.llm.mixing import mix_sources
+from corpusgraph.llm.neighbours import nearest_vectors
 from corpusgraph.llm.sharding import curve_shards
 from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.sizing import word_list
@@ -118,3 +119,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere too."""
     kept = drop_repeats(read_table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by cosine."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
