@@ -21,6 +21,8 @@ GRAM = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII characters that are neither digits nor lower-case letters, between words.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same with upper-case letters inside words.
+CASED_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of item fingerprints sent to every task at once; more are joined in further passes.
 BROADCAST_BYTES = 32 << 20
 
@@ -30,6 +32,11 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), GAPS), "")
 
 
+def _loose_words(text: Column) -> Column:
+    """Words in lower case throughout, which is faster; equal plain words are equal here too."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), GAPS), "")
+
+
 def _hashes(words: Column, length: int) -> Column:
     """The hash of each run of ``length`` words."""
     runs = F.transform(
@@ -56,24 +63,26 @@ def item_fingerprints(items: DataFrame, window: int, key: str = "item_id", text:
     ``around`` holds the words of all windows that contain the fingerprint's ``gram`` words,
     ``before`` how many of them precede it.
     """
-    words = items.select(F.col(key).alias("item"), plain_words(F.col(text)).alias("words")).where(F.size("words") > 0)
+    words = items.select(
+        F.col(key).alias("item"), plain_words(F.col(text)).alias("words"), _loose_words(F.col(text)).alias("loose")
+    ).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
     gram = F.when(length < window, length).otherwise(GRAM)
-    own = let(F.col("words"), lambda w: _winnowed(w, window))
+    own = let(F.col("loose"), lambda w: _winnowed(w, window))
     kept = words.withColumns({"length": length, "gram": gram, "kept": own})
     at = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("gram") + 1)).alias("at")
-    placed = kept.select("*", at).withColumn("print", F.xxhash64(F.slice("words", F.col("at"), F.col("gram"))))
+    placed = kept.select("*", at).withColumn("print", F.xxhash64(F.slice("loose", F.col("at"), F.col("gram"))))
     placed = placed.where((F.col("length") < window) | F.array_contains("kept", F.col("print")))
     first = F.greatest(F.lit(1), F.col("at") + F.col("gram") - F.col("length"))
     around = F.slice("words", first, F.col("at") + F.col("length") - first)
     return placed.select("print", "gram", "length", "item", (F.col("at") - first).alias("before"), around.alias("around"))
 
 
-def _hit_words(words: Column, found: dict[str, Column]) -> Column:
+def _hit_words(words: Column, loose: Column, found: Column) -> Column:
     """Numbers of the document's words in windows that the item has around this fingerprint."""
     starts = F.filter(
         F.sequence(F.lit(1), F.size(words) - found["gram"] + 1),
-        lambda i: F.xxhash64(F.slice(words, i, found["gram"])) == found["print"],
+        lambda i: F.xxhash64(F.slice(loose, i, found["gram"])) == found["print"],
     )
 
     def extend(start: Column) -> Column:
@@ -109,28 +118,33 @@ def find_contamination(
     passes = max(1, math.ceil((seen.bytes or 0) / BROADCAST_BYTES))
 
     # Equal texts have one result, which goes by the text's digest.
-    def with_prints(words: Column) -> Column:
-        own = [_winnowed(words, window), *[_hashes(words, n) for n in sorted(seen.short)]]
-        return F.struct(words.alias("words"), F.concat(*own).alias("prints"))
+    def prints_of(words: Column) -> Column:
+        return F.concat(_winnowed(words, window), *[_hashes(words, n) for n in sorted(seen.short)])
 
-    cut = docs.select(F.md5(text).alias("digest"), let(plain_words(F.col(text)), with_prints).alias("cut"))
-    # The outer form keeps the optimiser from computing the fingerprints once more as a filter.
-    own = cut.select("digest", F.col("cut.words"), F.explode_outer("cut.prints").alias("print"))
+    # Only digests and hashes meet the items. The outer form keeps the optimiser from computing
+    # the fingerprints once more as a filter.
+    own = docs.select(F.md5(text).alias("digest"), F.explode_outer(let(_loose_words(F.col(text)), prints_of)).alias("print"))
     found = None
     for n in range(passes):
-        some = F.broadcast(prints.where(F.pmod("print", F.lit(passes)) == n))
-        met = own.join(some, "print")
-        hits = _hit_words(F.col("words"), {c: F.col(c) for c in prints.columns})
-        met = met.select("digest", "print", "item", hits.alias("hits")).where(F.size("hits") > 0)
+        met = own.join(F.broadcast(prints.where(F.pmod("print", F.lit(passes)) == n)), "print")
         found = met if found is None else found.union(met)
-    once = found.groupBy("digest", "print", "item").agg(F.first("hits").alias("hits"))
-    totals = once.groupBy("digest").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("long").alias("_hit"),
-        F.collect_set("item").alias("_items"),
-    ).withColumnRenamed("digest", "_found")
-    rows = docs.drop("n_words", "n_hit", "items").withColumn("_digest", F.md5(text))
-    rows = rows.withColumn("n_words", F.size(plain_words(F.col(text))).cast("long"))
-    none = F.array().cast(totals.schema["_items"].dataType)
-    return rows.join(totals, F.col("_digest") == F.col("_found"), "left").withColumns(
-        {"n_hit": F.coalesce("_hit", F.lit(0).cast("long")), "items": F.array_sort(F.coalesce("_items", none))}
-    ).drop("_digest", "_found", "_hit", "_items")
+    # Equal texts have one entry, with at most the fingerprints that the text holds.
+    found = found.groupBy("digest").agg(F.collect_set(F.struct(*prints.columns)).alias("_met")).withColumnRenamed("digest", "_found")
+
+    def extended(words: Column) -> Column:
+        hits = F.transform("_met", lambda m: F.struct(
+            m["item"].alias("item"), _hit_words(words["plain"], words["loose"], m).alias("hits")
+        ))
+        return F.filter(hits, lambda hit: F.size(hit["hits"]) > 0)
+
+    rows = docs.drop("n_words", "n_hit", "items").join(found, F.md5(text) == F.col("_found"), "left")
+    both = F.struct(plain_words(F.col(text)).alias("plain"), _loose_words(F.col(text)).alias("loose"))
+    rows = rows.withColumn("_hits", F.when(F.col("_met").isNotNull(), let(both, extended)))
+    n_words = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), CASED_GAPS), ""))
+    n_hit = F.size(F.array_distinct(F.flatten(F.col("_hits.hits"))))
+    items_found = F.array_sort(F.array_distinct(F.array_compact(F.col("_hits.item"))))
+    none = F.array().cast(f"array<{prints.schema['item'].dataType.simpleString()}>")
+    return rows.withColumns({
+        "n_words": n_words.cast("long"), "n_hit": F.coalesce(n_hit, F.lit(0)).cast("long"),
+        "items": F.coalesce(items_found, none),
+    }).drop("_found", "_met", "_hits")
