@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusgraph.llm.batches import blocks, word_hashes, words_of
+from corpusgraph.session import run_folder
 
 #: Words whose hash may be an anchor.
 GRAM = 8
@@ -188,7 +189,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                 ["digest", "anchor", "start", "n", "twice"],
             )
 
-    runs = docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean")
+    # Both tables are read twice; written once, they spare a second pass over the texts.
+    saved = run_folder(docs.sparkSession, "passages")
+    docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean").write.parquet(f"{saved}/runs")
+    runs = docs.sparkSession.read.parquet(f"{saved}/runs")
     place = F.struct("digest", "start")
     known = runs.groupBy("anchor").agg(
         F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("twice").alias("twice")
@@ -249,9 +253,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield look_up(held)
 
-    cut_out = docs.join(again, "digest").mapInArrow(
+    docs.join(again, "digest").mapInArrow(
         cut, "digest binary, start int, shard long, check long, passage string"
-    )
+    ).write.parquet(f"{saved}/passages")
+    cut_out = docs.sparkSession.read.parquet(f"{saved}/passages")
     passages = cut_out.where("passage is not null").groupBy("digest", "start", "shard").agg(
         F.first("passage").alias("passage")
     )
