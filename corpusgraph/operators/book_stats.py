@@ -68,6 +68,17 @@ def ngram_year_trend(books: DataFrame) -> DataFrame:
     )
 
 
+def bigram_year_trend(books: DataFrame) -> DataFrame:
+    """``(ngram, year, occurrences, year_bigrams, share)`` for four-digit years, end markers included."""
+    from corpusgraph.operators.books import ngram_profile
+
+    profile = ngram_profile(books, 2, "year", sort=False).where(F.col("year").rlike(FOUR_DIGITS))
+    totals = profile.groupBy("year").agg(F.sum("occurrences").cast("long").alias("year_bigrams"))
+    return profile.join(totals, "year").select(
+        "ngram", "year", "occurrences", "year_bigrams", (F.col("occurrences") / F.col("year_bigrams")).alias("share")
+    )
+
+
 def unigrams_by_year_unsorted(books: DataFrame) -> DataFrame:
     from corpusgraph.operators.books import ngram_profile
 
@@ -132,7 +143,7 @@ def bigram_collocations(books: DataFrame, min_count: int = 5) -> DataFrame:
     c1 = uni.select(F.col("w").alias("w1"), F.col("c").alias("c1"))
     c2 = uni.select(F.col("w").alias("w2"), F.col("c").alias("c2"))
     joined = pair_counts.join(c1, "w1").join(c2, "w2")
-    pmi = F.log2(F.col("pair_count") * total / (F.col("c1") * F.col("c2")))
+    pmi = F.log2(F.col("pair_count") * total / (F.col("c1").cast("double") * F.col("c2")))
     return joined.select("w1", "w2", "pair_count", pmi.alias("pmi"))
 
 

@@ -9,8 +9,7 @@
   release year, trained on books with a four-digit year and applied to the rest.
 
 Feature vectors are built by MLlib transformers inside the executors; the
-vocabulary of the topic model is capped by ``vocab_size`` and is the only table
-the driver holds.
+vocabulary of the topic model is the only table the driver holds. Every term counts.
 """
 
 from __future__ import annotations
@@ -25,11 +24,15 @@ from pyspark.sql import functions as F
 
 from corpusgraph.functions.text import article_tokens, book_tokens
 
-# Size of the hashed term space; collisions only blur rare terms together.
-FEATURES = 1 << 14
 SEED = 17
 
 
+def term_space(docs: DataFrame) -> int:
+    """Size of the hashed term space: some eight places for each distinct term of ``docs``."""
+    distinct = docs.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    return min(1 << 30, 1 << max(10, (8 * distinct).bit_length()))
+
+
 def document_terms(articles: DataFrame) -> DataFrame:
     """``(doc_id, terms)``: all terms of a document's lines, in no particular order."""
     per_line = articles.select("doc_id", article_tokens("text").alias("t"))
@@ -41,7 +44,7 @@ def document_terms(articles: DataFrame) -> DataFrame:
 def article_clusters(articles: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
     """``(doc_id, cluster)``: k-means cluster of each document that has terms."""
     docs = document_terms(articles)
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES).transform(docs)
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=term_space(docs)).transform(docs)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(idf)
     # The iterations of the fit rescan the vectors; keep them cached while fitting.
@@ -51,12 +54,10 @@ def article_clusters(articles: DataFrame, k: int = 8, max_iter: int = 20) -> Dat
     return model.transform(unit).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
 
 
-def article_topics(
-    articles: DataFrame, k: int = 10, max_iter: int = 20, vocab_size: int = 1 << 16, min_df: int = 2
-) -> DataFrame:
+def article_topics(articles: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
     """``(doc_id, topic, weight)``: each document's mixture over ``k`` learned topics."""
     docs = document_terms(articles)
-    cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=min_df).fit(docs)
+    cv = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1, minDF=1).fit(docs)
     counts = cv.transform(docs)
     cached = counts.select("doc_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(cached)
@@ -75,7 +76,7 @@ def book_year_estimate(books: DataFrame) -> DataFrame:
     on the dated books.
     """
     toks = books.select("book_id", "year", book_tokens("body").alias("terms")).where(F.size("terms") > 0)
-    tf = HashingTF(inputCol="terms", outputCol="raw", numFeatures=FEATURES).transform(toks)
+    tf = HashingTF(inputCol="terms", outputCol="raw", numFeatures=term_space(toks)).transform(toks)
     feats = Normalizer(inputCol="raw", outputCol="features", p=1.0).transform(tf)
     dated = feats.where(F.col("year").rlike(r"^[0-9]{4}$")).withColumn("label", F.col("year").cast("double"))
     undated = feats.where(~F.col("year").rlike(r"^[0-9]{4}$"))

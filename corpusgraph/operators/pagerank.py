@@ -29,6 +29,9 @@ table then carries those columns and each graph keeps its own ``N``.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 import math
 from dataclasses import dataclass, field
 
@@ -37,7 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusgraph.functions.order import rounded_desc
-from corpusgraph.session import checkpoint_root, shuffle_partitions
+from corpusgraph.session import checkpoint_root, run_folder, shuffle_partitions
 
 RANK_PLACES = 14
 MIN_SPLIT_FANOUT = 100_000
@@ -196,9 +199,9 @@ class RoundState:
 
     Without a folder a vector is persisted, checkpointed to the session's
     checkpoint directory (computed once, then written from the cache) and
-    released. With a state folder, the vector of every saved round is written to
-    ``<folder>/ranks/round=<r>`` and only then a one-row marker to
-    ``<folder>/done/round=<r>``; a restarted run picks up the newest marked round.
+    released. With a state folder, the vector of every saved round is written to a
+    folder of its own, and only then is its path appended to ``<folder>/done``; a
+    restarted run picks up the newest round listed there.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str | None):
@@ -207,20 +210,18 @@ class RoundState:
         if self.state_dir is None:
             checkpoint_root(spark)
 
-    def latest(self) -> int:
+    def latest(self, rounds: int) -> tuple[int, DataFrame | None]:
+        """The newest saved round up to ``rounds`` with its vector; 0 when there is none."""
         if self.state_dir is None:
-            return 0
+            return 0, None
         try:
             done = self.spark.read.parquet(f"{self.state_dir}/done")
         except Exception as exc:  # no round saved yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return 0
+                return 0, None
             raise
-        row = done.agg(F.max("round")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def load(self, round_no: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state_dir}/ranks/round={round_no}")
+        row = done.where(F.col("round") <= rounds).agg(F.max(F.struct("round", "path"))).first()[0]
+        return (row["round"], self.spark.read.parquet(row["path"])) if row else (0, None)
 
     def save(self, ranks: DataFrame, round_no: int) -> DataFrame:
         if self.state_dir is None:
@@ -228,11 +229,11 @@ class RoundState:
             saved = cached.checkpoint(eager=True)
             cached.unpersist()
             return saved
-        ranks.write.mode("overwrite").parquet(f"{self.state_dir}/ranks/round={round_no}")
-        self.spark.range(1).select(F.lit(round_no).alias("round")).write.mode("overwrite").parquet(
-            f"{self.state_dir}/done/round={round_no}"
-        )
-        return self.load(round_no)
+        path = f"{self.state_dir}/round-{round_no}-{uuid.uuid4().hex}"
+        ranks.write.parquet(path)
+        listed = self.spark.range(1).select(F.lit(round_no).alias("round"), F.lit(path).alias("path"))
+        listed.write.mode("append").parquet(f"{self.state_dir}/done")
+        return self.spark.read.parquet(path)
 
 
 def iterate(
@@ -254,8 +255,8 @@ def iterate(
     """
     spark = start.sparkSession
     state = RoundState(spark, state_dir)
-    done = min(state.latest(), rounds)
-    ranks = state.load(done) if done else start
+    done, saved = state.latest(rounds)
+    ranks = saved if done else start
     # With split sources each vector feeds two joins; saving every round keeps
     # each vector computed once and the plans small.
     every = 1 if graph.hot is not None else checkpoint_every
@@ -278,7 +279,15 @@ def pagerank(
     state_dir: str | None = None,
     min_split_fanout: int = MIN_SPLIT_FANOUT,
 ) -> DataFrame:
-    """Ranks ``(page_id, rank)`` after exactly ``rounds`` rounds over ``(src, dst)`` edges."""
+    """Ranks ``(page_id, rank)`` after exactly ``rounds`` rounds over ``(src, dst)`` edges.
+
+    With ``state_dir`` a stopped run resumes. Below it each graph and ``beta`` has its own
+    folder, so other inputs never meet saved vectors of these.
+    """
+    if state_dir:
+        edge = F.xxhash64("src", "dst")
+        seen = edges.agg(F.count(F.lit(1)), F.bit_xor(edge), F.sum(F.pmod(edge, F.lit(1 << 31)))).first()
+        state_dir = f"{state_dir.rstrip('/')}/{hashlib.sha256(repr((*seen, float(beta))).encode()).hexdigest()[:16]}"
     graph = prepare_graph(edges, min_split_fanout=min_split_fanout)
     n = graph.sources
     start = graph.source_ranks().select("page_id", F.lit(1.0 / n if n else 0.0).alias("rank"))
@@ -430,13 +439,17 @@ def titled_ranking(ranks: DataFrame, titles: DataFrame) -> DataFrame:
 def global_place(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add ``place`` = 1, 2, ... in ``order`` over the whole frame, sorted by it.
 
-    The frame is range-sorted; each sorted partition's rows keep their
-    partition, and partition offsets come from a table of one row per partition.
+    The frame is range-sorted and written once, each row with its partition and its
+    number there. Both the rows and the partitions' offsets come from that copy: a
+    second sort could choose other partition bounds.
     """
     from pyspark.sql import Window
 
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     sorted_df = sorted_df.withColumn("_rid", F.monotonically_increasing_id())
+    copy = f"{run_folder(df.sparkSession, 'sorted')}/rows"
+    sorted_df.write.parquet(copy)
+    sorted_df = df.sparkSession.read.parquet(copy)
     counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
     counts = counts.withColumn(
         "_offset",
@@ -448,4 +461,4 @@ def global_place(df: DataFrame, order: list[Column]) -> DataFrame:
     placed = sorted_df.join(F.broadcast(counts), "_part").withColumn(
         "place", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long")
     )
-    return placed.drop("_part", "_rid", "_n", "_first", "_offset")
+    return placed.drop("_part", "_rid", "_n", "_first", "_offset").orderBy("place")

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusgraph.operators import summary as summ
 from corpusgraph.operators import tfidf as tf
 from corpusgraph.plans import _inputs
-from corpusgraph.sources.articles import article_line_counts
+from corpusgraph.session import run_folder
+from corpusgraph.sources.articles import article_line_counts, quarantined_articles
 from corpusgraph.sources.tables import read_table
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid article lines, each delivered line once."""
+    """Valid article lines, each delivered line once; others are set aside below a fresh run folder."""
+    raw = read_table(spark, data_dir, "article_lines")
+    quarantined_articles(raw).write.parquet(f"{run_folder(spark, 'articles')}/quarantine")
     return _inputs.articles(spark, data_dir)
 
 

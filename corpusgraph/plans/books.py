@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusgraph.operators import books as ops
 from corpusgraph.plans import _inputs
+from corpusgraph.session import run_folder
+from corpusgraph.sources.books import quarantined_books
+from corpusgraph.sources.tables import read_table
 
 
 def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed books: header, body, author last name and release year."""
+    """Parsed books: header, body, author last name and release year.
+
+    Books without the start marker are set aside below a fresh run folder.
+    """
+    raw = read_table(spark, data_dir, "books")
+    quarantined_books(raw).write.parquet(f"{run_folder(spark, 'books')}/quarantine")
     return _inputs.books(spark, data_dir)
 
 
@@ -72,6 +80,13 @@ def ngram_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend(_inputs.books(spark, data_dir))
 
 
+def bigram_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative frequency of each word pair per release year."""
+    from corpusgraph.operators.book_stats import bigram_year_trend as trend
+
+    return trend(_inputs.books(spark, data_dir))
+
+
 def first_year_of_unigram(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusgraph.operators.book_stats import first_year_of_unigram as first
 

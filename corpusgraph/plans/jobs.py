@@ -19,7 +19,7 @@ from corpusgraph.operators import linkfarm as lf
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.operators import summary as summ
 from corpusgraph.operators import tfidf as tfm
-from corpusgraph.session import run_folder
+from corpusgraph.session import run_folder, state_folder
 from corpusgraph.sources import sinks
 from corpusgraph.sources.articles import load_articles, quarantined_articles
 from corpusgraph.sources.books import load_books, quarantined_books
@@ -121,16 +121,17 @@ def pagerank_top_job(
     beta: float = 1.0,
     rounds: int = 25,
     k: int = 10,
+    state: str | None = None,
 ) -> DataFrame:
     """PageRank for ``rounds`` rounds, the ``k`` best pages with titles, written as one file.
 
-    Round state goes to ``out/state`` so a stopped run resumes where it was saved;
+    Round state goes to ``state`` (``out/state`` by default), from which a stopped run resumes;
     unusable link lines go to ``out/quarantine``. Returns ``(page_id, title, rank, place)``.
     """
     out = out.rstrip("/")
     quarantined_links(link_lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     edges = load_links(link_lines)
-    ranks = pr.pagerank(edges, rounds=rounds, beta=beta, state_dir=f"{out}/state")
+    ranks = pr.pagerank(edges, rounds=rounds, beta=beta, state_dir=state or f"{out}/state")
     top = pr.top_ranks(ranks, k)
     titled = top.join(load_titles(page_titles), "page_id").select(
         "page_id", "title", "rank", F.col("place").cast("int").alias("place")
@@ -139,6 +140,20 @@ def pagerank_top_job(
     return titled
 
 
+def full_ranking_job(link_lines: DataFrame, page_titles: DataFrame, out: str, rounds: int = 25) -> DataFrame:
+    """Every titled page by ideal PageRank, written as text files whose names keep the order.
+
+    Unusable link lines go to ``out/quarantine``. Returns ``(place, page_id, title, rank)``.
+    """
+    out = out.rstrip("/")
+    quarantined_links(link_lines).write.parquet(f"{out}/quarantine")
+    ranks = pr.pagerank_ideal(load_links(link_lines), rounds=rounds)
+    pr.titled_ranking(ranks, load_titles(page_titles)).write.parquet(f"{out}/table")
+    ranked = link_lines.sparkSession.read.parquet(f"{out}/table")
+    sinks.write_full_ranking(ranked, f"{out}/ranking")
+    return ranked
+
+
 def link_bomb_job(
     link_lines: DataFrame,
     page_titles: DataFrame,
@@ -197,6 +212,7 @@ def pagerank_ideal_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "page_titles"),
         run_folder(spark, "pagerank-ideal"),
         beta=1.0,
+        state=state_folder(spark, "pagerank"),
     )
 
 
@@ -206,6 +222,7 @@ def pagerank_taxed_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "page_titles"),
         run_folder(spark, "pagerank-taxed"),
         beta=0.85,
+        state=state_folder(spark, "pagerank"),
     )
 
 
@@ -215,3 +232,12 @@ def link_bomb_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "page_titles"),
         run_folder(spark, "link-bomb"),
     )
+
+
+def full_ideal_ranking_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full ranking job over the link dump and the title list."""
+    return full_ranking_job(
+        read_table(spark, data_dir, "link_lines"),
+        read_table(spark, data_dir, "page_titles"),
+        run_folder(spark, "full-ranking"),
+    )

@@ -12,9 +12,15 @@ from corpusgraph.operators import graph as g
 from corpusgraph.operators import linkfarm as lf
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.plans import _inputs
+from corpusgraph.session import run_folder
+from corpusgraph.sources.links import quarantined_links
+from corpusgraph.sources.tables import read_table
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed edges; lines that give none are set aside below a fresh run folder."""
+    raw = read_table(spark, data_dir, "link_lines")
+    quarantined_links(raw).write.parquet(f"{run_folder(spark, 'links')}/quarantine")
     return _inputs.edges(spark, data_dir)
 
 
@@ -119,7 +125,19 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 25) ->
     result = stats[0]
     for s in stats[1:]:
         result = result.unionByName(s)
-    return result
+    # A graph without cycles runs out of ranked pages; its later rounds count as empty.
+    rows = spark.range(1, rounds + 1).select(
+        F.explode(F.array(F.lit("ideal"), F.lit("taxed"))).alias("variant"), F.col("id").cast("int").alias("round")
+    )
+    return rows.join(result, ["variant", "round"], "left").select(
+        "variant", "round", F.coalesce("pages", F.lit(0).cast("long")).alias("pages"),
+        F.coalesce("total", F.lit(0.0)).alias("total"),
+    )
+
+
+def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub and authority scores of every page after 25 rounds."""
+    return g.hub_authority_scores(_inputs.edges(spark, data_dir))
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:

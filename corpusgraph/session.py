@@ -39,6 +39,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, name: str) -> str:
+    """The folder in which every run of the job ``name`` finds the state of earlier ones."""
+    return f"{checkpoint_root(spark).rstrip('/').rpartition('/')[0]}/state/{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, the unit for sizing splits."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -40,7 +40,7 @@ def parsed_link_lines(link_lines: DataFrame, extra: list[str] | None = None) ->
     # columns keeps one of each; it plans as a hash aggregate on all of them.
     lines = link_lines.select(*_LINE_KEY, "value", *extra).distinct()
     at, head, rest = _parts()
-    src = F.when((at > 0) & head.rlike(r"^[0-9]+$"), head.try_cast("bigint"))
+    src = F.when((at > 0) & head.rlike(r"\A[0-9]+\z"), head.try_cast("bigint"))
     has_dst = rest.rlike(r"(\A| )[0-9]+( |\z)")
     return lines.select(
         *_LINE_KEY, "value", *extra, src.alias("src"), rest.alias("rest"), has_dst.alias("has_dst")
@@ -54,7 +54,7 @@ def load_links(link_lines: DataFrame, keep_line: bool = False, extra: list[str]
     tokens = parsed.where(F.col("src").isNotNull() & F.col("has_dst")).select(
         *cols, "src", F.explode(F.split("rest", " +", -1)).alias("token")
     )
-    return tokens.where(F.col("token").rlike(r"^[0-9]+$")).select(
+    return tokens.where(F.col("token").rlike(r"\A[0-9]+\z")).select(
         *cols, "src", F.col("token").try_cast("bigint").alias("dst")
     ).where(F.col("dst").isNotNull())
 

@@ -69,13 +69,19 @@ def write_ranking(ranked: DataFrame, path: str) -> None:
     Only for bounded (top-k) rankings: the rows are brought into one partition.
     Commas in titles are written as they are.
     """
-    line = F.concat(
-        F.lit("("), F.col("page_id").cast("string"), F.lit(","), F.col("title"), F.lit(","),
-        F.col("rank").cast("string"), F.lit(")"),
-    )
-    ranked.coalesce(1).orderBy("place").select(line.alias("value")).write.mode("overwrite").text(path)
+    ranked.coalesce(1).orderBy("place").select(_ranking_line()).write.mode("overwrite").text(path)
+
+
+def write_full_ranking(ranked: DataFrame, path: str) -> None:
+    """Write all ``(page_id,title,rank)`` lines, best first from file to file by name."""
+    ranked.orderBy("place").select(_ranking_line()).write.text(path)
+
+
+def _ranking_line() -> Column:
+    fields = [F.col("page_id").cast("string"), F.lit(","), F.col("title"), F.lit(","), F.col("rank").cast("string")]
+    return F.concat(F.lit("("), *fields, F.lit(")")).alias("value")
 
 
 def write_summaries(summary: DataFrame, path: str) -> None:
     """One sentence per line: documents ascending, inside a document ascending score, then pos."""
-    summary.orderBy("doc_id", "score", "pos").select("sentence").write.mode("overwrite").text(path)
+    summary.orderBy("doc_id", F.round("score", 9), "pos").select("sentence").write.mode("overwrite").text(path)
