@@ -64,7 +64,8 @@ class Model(NamedTuple):
 
     def surprise(self, score: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the logarithm of the number of such passages expected by chance, up to a limit."""
-        return np.minimum(self.rate * score - np.log(self.scale * np.maximum(n_words, 1)), SURE)
+        found = np.minimum(self.rate * score - np.log(self.scale * np.maximum(n_words, 1)), SURE)
+        return np.where(score > 0, found, -SURE)  # nothing found is no surprise, however short the text
 
     def probability(self, score: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         return np.interp(self.surprise(score, n_words), self.steps, self.shares)
