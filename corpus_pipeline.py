@@ -30,11 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows may share an id, so a row goes by its id and a hash of all its columns.
+    """
+    row = F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), shingle=4, radius=4, key="row")
+    first = groups.where("row = component_id").select(F.col("row.hash").alias("kept")).distinct()
+    kept = docs.withColumn("_hash", F.xxhash64(*docs.columns)).join(first, F.col("_hash") == F.col("kept"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
