@@ -193,16 +193,15 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     saved = run_folder(docs.sparkSession, "passages")
     docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean").write.parquet(f"{saved}/runs")
     runs = docs.sparkSession.read.parquet(f"{saved}/runs")
-    place = F.struct("digest", "start")
+    place = F.xxhash64("digest", "start")
     known = runs.groupBy("anchor").agg(
         F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("twice").alias("twice")
     )
     # Periodic text repeats itself even where its anchor has one run.
     known = known.where((F.col("low") != F.col("high")) | F.col("twice")).select("anchor", (F.col("seen") >= MANY).alias("many"))
-    again = runs.join(known, "anchor").groupBy("digest", "start").agg(
-        F.first("n").alias("n"), F.first("anchor").alias("anchor"), F.first("many").alias("many")
+    again = runs.drop("twice").join(known, "anchor").groupBy("digest").agg(
+        F.collect_set(F.struct("start", "n", "anchor", "many")).alias("runs")
     )
-    again = again.groupBy("digest").agg(F.collect_list(F.struct("start", "n", "anchor", "many")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -253,20 +252,18 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield look_up(held)
 
-    docs.join(again, "digest").mapInArrow(
+    # Copies meet before the shuffle, so that each text is cut once.
+    docs.dropDuplicates(["digest"]).join(again, "digest").mapInArrow(
         cut, "digest binary, start int, shard long, check long, passage string"
     ).write.parquet(f"{saved}/passages")
     cut_out = docs.sparkSession.read.parquet(f"{saved}/passages")
-    passages = cut_out.where("passage is not null").groupBy("digest", "start", "shard").agg(
-        F.first("passage").alias("passage")
-    )
+    passages = cut_out.where("passage is not null").select("digest", "start", "shard", "passage")
     sorted_ = passages.repartition("shard").sortWithinPartitions("shard")
     spans = sorted_.mapInArrow(search, "digest binary, low int, high int")
     windows = cut_out.where("passage is null").select("digest", "start", "shard", "check")
-    common = windows.groupBy("shard", "check").agg(F.min(place).alias("one"), F.max(place).alias("other"))
-    common = common.where("one != other").select("shard", "check")
+    common = windows.groupBy("shard", "check").count().where("count > 1").select("shard", "check")
     counted = windows.join(common, ["shard", "check"]).select("digest", F.col("start").alias("low"), (F.col("start") + window).alias("high"))
-    return spans.union(counted).distinct().groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return spans.union(counted).groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
 def drop_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
