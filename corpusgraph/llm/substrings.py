@@ -173,6 +173,16 @@ def repeated_parts(passages: pa.Array, window: int) -> tuple[np.ndarray, np.ndar
     return passage, lows - starts[passage], highs - starts[passage] + window
 
 
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` written once and read back.
+
+    A join with an aggregate that was read back can split a key that very many rows share;
+    joined in the stage that computed it, the key would stay in one task.
+    """
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``(digest, spans)`` of texts with repeated windows, from rows of ``(digest, text)``.
 
@@ -191,15 +201,14 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     # Both tables are read twice; written once, they spare a second pass over the texts.
     saved = run_folder(docs.sparkSession, "passages")
-    docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean").write.parquet(f"{saved}/runs")
-    runs = docs.sparkSession.read.parquet(f"{saved}/runs")
+    runs = _saved(docs.mapInArrow(anchor, "digest binary, anchor long, start int, n int, twice boolean"), f"{saved}/runs")
     place = F.xxhash64("digest", "start")
     known = runs.groupBy("anchor").agg(
         F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("seen"), F.max("twice").alias("twice")
     )
     # Periodic text repeats itself even where its anchor has one run.
     known = known.where((F.col("low") != F.col("high")) | F.col("twice")).select("anchor", (F.col("seen") >= MANY).alias("many"))
-    again = runs.drop("twice").join(known, "anchor").groupBy("digest").agg(
+    again = runs.drop("twice").join(_saved(known, f"{saved}/anchors"), "anchor").groupBy("digest").agg(
         F.collect_set(F.struct("start", "n", "anchor", "many")).alias("runs")
     )
 
@@ -253,16 +262,17 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             yield look_up(held)
 
     # Copies meet before the shuffle, so that each text is cut once.
-    docs.dropDuplicates(["digest"]).join(again, "digest").mapInArrow(
-        cut, "digest binary, start int, shard long, check long, passage string"
-    ).write.parquet(f"{saved}/passages")
-    cut_out = docs.sparkSession.read.parquet(f"{saved}/passages")
+    cut_out = _saved(
+        docs.dropDuplicates(["digest"]).join(again, "digest").mapInArrow(
+            cut, "digest binary, start int, shard long, check long, passage string"
+        ), f"{saved}/passages",
+    )
     passages = cut_out.where("passage is not null").select("digest", "start", "shard", "passage")
     sorted_ = passages.repartition("shard").sortWithinPartitions("shard")
     spans = sorted_.mapInArrow(search, "digest binary, low int, high int")
     windows = cut_out.where("passage is null").select("digest", "start", "shard", "check")
     common = windows.groupBy("shard", "check").count().where("count > 1").select("shard", "check")
-    counted = windows.join(common, ["shard", "check"]).select("digest", F.col("start").alias("low"), (F.col("start") + window).alias("high"))
+    counted = windows.join(_saved(common, f"{saved}/common"), ["shard", "check"]).select("digest", F.col("start").alias("low"), (F.col("start") + window).alias("high"))
     return spans.union(counted).groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
