@@ -36,9 +36,23 @@ class VersionedStore:
         v = self.latest() if version is None else version
         return self.spark.read.parquet(f"{self.folder}/v={v}/{table}")
 
-    def write(self, tables: dict[str, DataFrame], version: int) -> None:
+    def read_newest(self, table: str, keys: list[str]) -> DataFrame:
+        """Rows of all versions in force, the newest one of each key."""
+        rows = self.spark.read.option("basePath", self.folder).parquet(f"{self.folder}/v=*/{table}")
+        values = [c for c in rows.columns if c not in {*keys, "v"}]
+        newest = rows.where(F.col("v") <= self.latest()).groupBy(*keys).agg(
+            F.max_by(F.struct(*values), "v").alias("newest")
+        )
+        return newest.select(*keys, "newest.*")
+
+    def save(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write tables of a version that is not in force yet."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.folder}/v={version}/{name}")
+
+    def write(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write tables and put the version in force."""
+        self.save(tables, version)
         self.spark.range(1).select(F.lit(version).alias("v")).write.mode("overwrite").parquet(
             f"{self.folder}/done/v={version}"
         )
@@ -49,8 +63,14 @@ def store_term_state(store: VersionedStore, articles: DataFrame) -> int:
     counts = tfm.term_counts(articles)
     docs = articles.select("doc_id").distinct()
     df = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
+    return _write_term_state(store, counts, df, docs)
+
+
+def _write_term_state(store: VersionedStore, counts: DataFrame, doc_freq: DataFrame, docs: DataFrame) -> int:
+    """Write the statistics, then the weights computed from the written copies, then mark the version."""
     version = store.latest() + 1
-    store.write({"counts": counts, "doc_freq": df, "docs": docs}, version)
+    store.save({"counts": counts, "doc_freq": doc_freq, "docs": docs}, version)
+    store.write({"weights": _weights(store, version)}, version)
     return version
 
 
@@ -80,17 +100,21 @@ def merge_term_increment(store: VersionedStore, increment: DataFrame) -> int:
         .where(F.col("doc_freq") > 0)
     )
     new_docs = old_docs.unionByName(touched).distinct()
-    version = store.latest() + 1
-    store.write({"counts": untouched.unionByName(after), "doc_freq": new_df, "docs": new_docs}, version)
+    version = _write_term_state(store, untouched.unionByName(after), new_df, new_docs)
     touched.unpersist()
     return version
 
 
 def weights_from_state(store: VersionedStore) -> DataFrame:
-    """``(doc_id, term, freq, tfidf)`` from the newest stored state."""
-    counts = store.read("counts")
-    n = store.read("docs").agg(F.count("*").cast("double")).scalar()
-    idf = store.read("doc_freq").select("term", F.log10(n / F.col("doc_freq")).alias("idf"))
+    """``(doc_id, term, freq, tfidf)`` as stored with the newest state."""
+    return store.read("weights")
+
+
+def _weights(store: VersionedStore, version: int) -> DataFrame:
+    # A new document changes N and with it every weight, so the whole table is written.
+    counts = store.read("counts", version)
+    n = store.read("docs", version).agg(F.count("*").cast("double")).scalar()
+    idf = store.read("doc_freq", version).select("term", F.log10(n / F.col("doc_freq")).alias("idf"))
     tf = tfm.term_frequency(counts)
     return tf.join(idf, "term").select("doc_id", "term", "freq", (F.col("tf") * F.col("idf")).alias("tfidf"))
 

@@ -1,12 +1,12 @@
-"""Models over the corpora, trained with Spark MLlib on the cluster.
+"""Models over the corpora, trained on the cluster.
 
-* ``article_clusters``: documents as L2-normalised TF-IDF vectors (hashed term
-  space, MLlib's smoothed IDF), grouped with k-means; on unit vectors Euclidean
-  k-means follows cosine similarity.
+* ``article_clusters``: documents grouped by the cosine similarity of their TF-IDF
+  vectors, as DataFrame joins over ``(doc_id, term)``.
 * ``article_topics``: latent topics from term counts with online LDA; each
   document gets its topic mixture.
 * ``book_year_estimate``: a linear regression from a book's unigram shares to its
   release year, trained on books with a four-digit year and applied to the rest.
+* ``book_year_by_wording``: the year whose training books make a book's words likeliest.
 
 Feature vectors are built by MLlib transformers inside the executors; the
 vocabulary of the topic model is the only table the driver holds. Every term counts.
@@ -15,14 +15,15 @@ vocabulary of the topic model is the only table the driver holds. Every term cou
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusgraph.functions.text import article_tokens, book_tokens
+from corpusgraph.session import checkpoint_root
 
 SEED = 17
 
@@ -41,17 +42,57 @@ def document_terms(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_clusters(articles: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
-    """``(doc_id, cluster)``: k-means cluster of each document that has terms."""
-    docs = document_terms(articles)
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=term_space(docs)).transform(docs)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(idf)
-    # The iterations of the fit rescan the vectors; keep them cached while fitting.
-    cached = unit.select("doc_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, maxIter=max_iter, seed=SEED, initMode="random").fit(cached)
-    cached.unpersist()
-    return model.transform(unit).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
+def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFrame:
+    """``(doc_id, cluster, similarity)``: spherical k-means over TF-IDF vectors of length 1.
+
+    The first centres are the ``k`` lowest doc_ids. Each round gives every document to the
+    centre with the highest dot product (12 decimals; ties to the lowest number), then
+    makes each centre the sum of its documents, scaled to length 1; an empty centre stays.
+    ``similarity`` is the dot product in the last round. Documents whose weights are all
+    zero are left out.
+
+    A centre is a column of one table keyed by term, so a round joins once on terms and
+    sums ``k`` products per document. Only ``k`` lengths come to the driver.
+    """
+    spark = weights.sparkSession
+    checkpoint_root(spark)
+    used = weights.where(F.col("tfidf") != 0)
+    lengths = used.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
+    vectors = used.join(lengths, "doc_id").select("doc_id", "term", (F.col("tfidf") / F.col("length")).alias("x"))
+    vectors = vectors.checkpoint()
+    first = vectors.select("doc_id").distinct().orderBy("doc_id").limit(k)
+    # At most k rows are numbered, and broadcast.
+    chosen = first.withColumn("cluster", F.row_number().over(Window.orderBy("doc_id")))
+    names = [f"c{i}" for i in range(1, k + 1)]
+
+    def sums(assigned: DataFrame) -> DataFrame:
+        own = [F.sum(F.when(F.col("cluster") == i, F.col("x"))).alias(c) for i, c in enumerate(names, 1)]
+        return assigned.groupBy("term").agg(*own)
+
+    centres = sums(vectors.join(F.broadcast(chosen), "doc_id")).checkpoint()
+    count = chosen.count()
+    for r in range(1, rounds + 1):
+        dots = vectors.join(centres, "term", "left").groupBy("doc_id").agg(
+            *[F.coalesce(F.sum(F.col("x") * F.col(c)), F.lit(0.0)).alias(c) for c in names]
+        )
+        ranked = [
+            F.struct(F.round(c, 12).alias("near"), F.lit(-i).alias("first"), F.col(c).alias("dot"))
+            for i, c in enumerate(names[:count], 1)
+        ]
+        best = dots.select("doc_id", F.array_max(F.array(*ranked)).alias("best")) if ranked else None
+        if best is None:
+            return vectors.select("doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
+        placed = best.select(
+            "doc_id", (-F.col("best.first")).alias("cluster"), F.col("best.dot").alias("similarity")
+        ).checkpoint()
+        if r == rounds:
+            return placed
+        new = sums(vectors.join(placed, "doc_id")).checkpoint()
+        size = new.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in names]).first()
+        old = centres.select("term", *[F.col(c).alias(f"old_{c}") for c in names])
+        centres = new.join(old, "term", "full_outer").select(
+            "term", *[(F.col(c) / size[c] if size[c] else F.col(f"old_{c}")).alias(c) for c in names]
+        )
 
 
 def article_topics(articles: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
@@ -84,3 +125,64 @@ def book_year_estimate(books: DataFrame) -> DataFrame:
     return model.transform(undated).select(
         "book_id", "year", F.round("prediction").cast("int").alias("estimated_year")
     )
+
+
+def split_by_date(books: DataFrame) -> DataFrame:
+    """Add ``split``: ``undated`` without a four-digit year, else ``held_out`` or ``train``.
+
+    Held out are the books last modified on days 1 to 6 of a month (UTC).
+    """
+    days = F.floor(F.unix_micros("modified_at") / F.lit(86_400_000_000)).cast("int")
+    day = F.dayofmonth(F.date_add(F.lit("1970-01-01").cast("date"), days))
+    split = F.when(~F.col("year").rlike(r"\A[0-9]{4}\z"), "undated").when(day <= 6, "held_out")
+    return books.withColumn("split", split.otherwise("train"))
+
+
+def book_year_by_wording(books: DataFrame, smoothing: float = 20_000.0) -> DataFrame:
+    """``(book_id, split, year, estimate)`` of held-out and undated books.
+
+    A multinomial model: word ``w`` has probability ``(c(w, y) + smoothing * p(w)) / (T(y) +
+    smoothing)`` in year ``y``, with its count there, its share of all training words and the
+    year's words. The estimate is the year that makes the book's known words likeliest, the
+    earliest of equals. Books without a known word are left out.
+
+    Only years in which a word occurs are joined to it: elsewhere its term is the same for
+    every year and cancels out.
+    """
+    checkpoint_root(books.sparkSession)
+    words = split_by_date(books).select("book_id", "split", "year", F.explode(book_tokens("body")).alias("word"))
+    counts = words.groupBy("book_id", "split", "year", "word").agg(F.count("*").alias("n")).checkpoint()
+    train = counts.where(F.col("split") == "train").groupBy(F.col("year").cast("int").alias("y"), "word")
+    train = train.agg(F.sum("n").cast("double").alias("c"))
+    total = train.agg(F.sum("c")).scalar()
+    share = train.groupBy("word").agg((F.sum("c") / total).alias("p"))
+    gains = train.join(share, "word").select(
+        "word", "y", F.log1p(F.col("c") / (F.lit(smoothing) * F.col("p"))).alias("gain")
+    )
+    known = counts.where(F.col("split") != "train").join(share.select("word"), "word", "left_semi")
+    won = known.join(gains, "word").groupBy("book_id", "y").agg(F.sum(F.col("n") * F.col("gain")).alias("won"))
+    # Years have four digits, so this list has at most 10,000 entries.
+    per_year = train.groupBy("y").agg(F.log(F.sum("c") + F.lit(smoothing)).alias("cost"))
+    years = per_year.agg(F.collect_list(F.struct("y", "cost"))).scalar()
+    sizes = known.groupBy("book_id", "split", "year").agg(F.sum("n").alias("size"))
+    options = sizes.select("*", F.explode(years).alias("o")).select("*", "o.y", "o.cost").drop("o")
+    score = F.round(F.coalesce("won", F.lit(0.0)) - F.col("size") * F.col("cost"), 6)
+    best = options.join(won, ["book_id", "y"], "left").groupBy("book_id", "split", "year").agg(
+        F.max(F.struct(score.alias("score"), (-F.col("y")).alias("y"))).alias("best")
+    )
+    dated = F.when(F.col("split") == "held_out", F.col("year").try_cast("int"))
+    return best.select("book_id", "split", dated.alias("year"), (-F.col("best.y")).alias("estimate"))
+
+
+def year_errors(books: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One row ``(model_error, median_error)``: mean absolute error over held-out books.
+
+    ``median_error`` is that of always guessing the median year of the training books.
+    """
+    train = split_by_date(books).where(F.col("split") == "train")
+    median = train.agg(F.median(F.col("year").try_cast("int"))).scalar()
+    held_out = estimates.where(F.col("split") == "held_out")
+    return held_out.agg(
+        F.avg(F.abs(F.col("estimate") - F.col("year"))).alias("model_error"),
+        F.avg(F.abs(median - F.col("year"))).alias("median_error"),
+    )

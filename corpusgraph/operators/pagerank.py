@@ -18,8 +18,9 @@ Execution plan, built once and reused by every round:
   one partially aggregated shuffle of contributions per round, never the edges;
 * sources with a very large fan-out (one crawler page may hold a third of all
   links) are kept apart: their edges stay spread over all partitions and meet a
-  broadcast of just those sources' ranks. The split threshold keeps that set at
-  most ``4 * partitions`` rows, a proven bound for broadcasting it;
+  broadcast of just those sources' ranks. A source is split off when it has more
+  than a quarter of a partition's even share of edges, so there are at most
+  ``4 * partitions`` of them, a proven bound for broadcasting;
 * lineage is cut every few rounds with a reliable checkpoint, or by writing the
   vector to a state folder from which a stopped run resumes.
 
@@ -30,9 +31,8 @@ table then carries those columns and each graph keeps its own ``N``.
 from __future__ import annotations
 
 import hashlib
-import uuid
-
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -43,7 +43,6 @@ from corpusgraph.functions.order import rounded_desc
 from corpusgraph.session import checkpoint_root, run_folder, shuffle_partitions
 
 RANK_PLACES = 14
-MIN_SPLIT_FANOUT = 100_000
 
 
 @dataclass
@@ -69,8 +68,9 @@ class PreparedGraph:
 
     def release(self) -> None:
         self.edges.unpersist()
-        if self.hot_edges is not None:
+        if self.hot is not None:
             self.hot_edges.unpersist()
+            self.hot.unpersist()
 
 
 def out_degrees(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def source_counts(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def prepare_graph(
     edges: DataFrame,
     keys: list[str] | None = None,
-    min_split_fanout: int = MIN_SPLIT_FANOUT,
+    min_split_fanout: int = 1,
     partitions: int | None = None,
 ) -> PreparedGraph:
     """Collapse, weight, split and partition the edges once for all rounds."""
@@ -251,7 +251,8 @@ def iterate(
     """Run exactly ``rounds`` rounds from ``start``; returns the last vector.
 
     ``on_round(r, ranks)`` is called after each round with the vector of round ``r``
-    (use ``checkpoint_every=1`` so that those vectors are materialised).
+    (use ``checkpoint_every=1`` so that those vectors are materialised). The graph's
+    persisted edges are released once the last vector is saved.
     """
     spark = start.sparkSession
     state = RoundState(spark, state_dir)
@@ -268,6 +269,7 @@ def iterate(
             ranks = state.save(ranks, r)
         if on_round is not None:
             on_round(r, ranks)
+    graph.release()
     return ranks
 
 
@@ -277,7 +279,7 @@ def pagerank(
     beta: float = 1.0,
     checkpoint_every: int = 5,
     state_dir: str | None = None,
-    min_split_fanout: int = MIN_SPLIT_FANOUT,
+    min_split_fanout: int = 1,
 ) -> DataFrame:
     """Ranks ``(page_id, rank)`` after exactly ``rounds`` rounds over ``(src, dst)`` edges.
 
@@ -291,7 +293,7 @@ def pagerank(
     graph = prepare_graph(edges, min_split_fanout=min_split_fanout)
     n = graph.sources
     start = graph.source_ranks().select("page_id", F.lit(1.0 / n if n else 0.0).alias("rank"))
-    result = iterate(
+    return iterate(
         graph,
         start,
         rounds=rounds,
@@ -300,7 +302,6 @@ def pagerank(
         checkpoint_every=checkpoint_every,
         state_dir=state_dir,
     )
-    return result
 
 
 def pagerank_ideal(edges: DataFrame, rounds: int = 25, **kw) -> DataFrame:
@@ -335,10 +336,12 @@ def pagerank_all_nodes(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     start = node_ids.select("page_id", F.lit(1.0 / n).alias("rank"))
-    return iterate(
+    ranks = iterate(
         graph, start, rounds, beta=beta, teleport=teleport, teleport_covers_all=True,
         checkpoint_every=checkpoint_every, state_dir=state_dir,
     )
+    teleport.unpersist()
+    return ranks
 
 
 def topic_sensitive_pagerank(
@@ -364,6 +367,7 @@ def topic_sensitive_pagerank(
         graph, start, rounds, beta=beta, teleport=teleport,
         checkpoint_every=checkpoint_every, state_dir=state_dir,
     )
+    teleport.unpersist()
     return ranks.where(F.col("rank") > 0)
 
 
@@ -402,6 +406,7 @@ def pagerank_converged(
         ranks = nxt
         if dist is None or dist["distance"] is None or dist["distance"] < tolerance:
             break
+    graph.release()
     return ranks.select("page_id", "rank", F.lit(rounds).cast("int").alias("rounds"))
 
 

@@ -34,11 +34,25 @@ def article_sentences(articles: DataFrame) -> DataFrame:
     )
 
 
+def save_sentences(articles: DataFrame, path: str) -> DataFrame:
+    """Write ``(doc_id, pos, sentence, terms)`` to ``path`` and read it back.
+
+    The text is cut and tokenised once; term counts and scores both start from here.
+    """
+    sentences = article_sentences(articles).withColumn("terms", article_tokens("sentence"))
+    sentences.write.parquet(path)
+    return articles.sparkSession.read.parquet(path)
+
+
 def sentence_terms(sentences: DataFrame) -> DataFrame:
-    """``(doc_id, pos, k, term)``: cleaned terms of every sentence."""
-    return sentences.select(
-        "doc_id", "pos", F.posexplode(article_tokens("sentence")).alias("k", "term")
-    )
+    """``(doc_id, pos, k, term)``: cleaned terms of every sentence, saved ones if there are any."""
+    terms = F.col("terms") if "terms" in sentences.columns else article_tokens("sentence")
+    return sentences.select("doc_id", "pos", F.posexplode(terms).alias("k", "term"))
+
+
+def term_counts(sentences: DataFrame) -> DataFrame:
+    """``(doc_id, term, freq)``: as over whole texts, since a cut never parts or joins terms."""
+    return sentence_terms(sentences).groupBy("doc_id", "term").agg(F.count("*").alias("freq"))
 
 
 def sentence_term_weights(sentences: DataFrame, weights: DataFrame) -> DataFrame:
@@ -48,31 +62,59 @@ def sentence_term_weights(sentences: DataFrame, weights: DataFrame) -> DataFrame
     return terms.join(w, ["doc_id", "term"], "left").select("doc_id", "pos", "k", "term", "tfidf")
 
 
-def sentence_scores(sentences: DataFrame, weights: DataFrame, top_terms: int = 5) -> DataFrame:
-    """``(doc_id, pos, sentence, score)``: sum of the ``top_terms`` largest token weights."""
+def score_table(sentences: DataFrame, weights: DataFrame, top_terms: int = 5) -> DataFrame:
+    """``(doc_id, pos, score)``: sum of the ``top_terms`` largest token weights."""
     tw = sentence_term_weights(sentences, weights).select(
         "doc_id", "pos", F.coalesce("tfidf", F.lit(0.0)).alias("w")
     )
     heaviest = Window.partitionBy("doc_id", "pos").orderBy(F.col("w").desc())
     top = tw.withColumn("r", F.row_number().over(heaviest)).where(F.col("r") <= top_terms)
-    scores = top.groupBy("doc_id", "pos").agg(F.sum("w").alias("score"))
-    return sentences.join(scores, ["doc_id", "pos"]).select("doc_id", "pos", "sentence", "score")
+    return top.groupBy("doc_id", "pos").agg(F.sum("w").alias("score"))
+
 
+def sentence_scores(sentences: DataFrame, weights: DataFrame, top_terms: int = 5) -> DataFrame:
+    """``(doc_id, pos, sentence, score)`` of every sentence that has terms."""
+    return _with_text(score_table(sentences, weights, top_terms), sentences).select(
+        "doc_id", "pos", "sentence", "score"
+    )
 
-def summarize(scores: DataFrame, k: int = 5) -> DataFrame:
-    """Each document's ``k`` best sentences with ``place``; equal scores (9 places) keep pos order."""
+
+def _with_text(scored: DataFrame, sentences: DataFrame | None) -> DataFrame:
+    if sentences is None:
+        return scored
+    return scored.join(sentences.select("doc_id", "pos", "sentence"), ["doc_id", "pos"])
+
+
+def summarize(scores: DataFrame, k: int = 5, sentences: DataFrame | None = None) -> DataFrame:
+    """Each document's ``k`` best sentences with ``place``; equal scores (9 places) keep pos order.
+
+    ``scores`` either carries the text, or ``sentences`` gives it for the chosen ones only.
+    """
     w = Window.partitionBy("doc_id").orderBy(rounded_desc("score", SCORE_PLACES), F.col("pos"))
-    ranked = scores.withColumn("place", F.row_number().over(w))
-    return ranked.where(F.col("place") <= k).select("doc_id", "pos", "sentence", "score", "place")
+    best = scores.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+    return _with_text(best, sentences).select("doc_id", "pos", "sentence", "score", "place")
+
 
+def summary_coverage(sentences: DataFrame, scores: DataFrame, k: int = 5) -> DataFrame:
+    """``(doc_id, terms, covered, coverage)``: share of a document's terms found in its summary.
 
-def top_sentences(scores: DataFrame, k: int = 5) -> DataFrame:
+    ``terms`` and ``covered`` count distinct terms. Documents without terms give no row.
+    """
+    w = Window.partitionBy("doc_id").orderBy(rounded_desc("score", SCORE_PLACES), F.col("pos"))
+    best = scores.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+    chosen = best.select("doc_id", "pos", F.lit(True).alias("chosen"))
+    terms = sentence_terms(sentences).join(chosen, ["doc_id", "pos"], "left")
+    per_term = terms.groupBy("doc_id", "term").agg(F.max("chosen").alias("chosen"))
+    per_doc = per_term.groupBy("doc_id").agg(F.count("*").alias("terms"), F.count("chosen").alias("covered"))
+    return per_doc.withColumn("coverage", F.col("covered") / F.col("terms"))
+
+
+def top_sentences(scores: DataFrame, k: int = 5, sentences: DataFrame | None = None) -> DataFrame:
     """The ``k`` best sentences of the corpus: ``(place, doc_id, pos, sentence, score)``."""
     best = scores.orderBy(
         rounded_desc("score", SCORE_PLACES), F.col("doc_id"), F.col("pos")
     ).limit(k)
     w = Window.orderBy(rounded_desc("score", SCORE_PLACES), F.col("doc_id"), F.col("pos"))
     # The window runs over at most k rows left by the limit.
-    return best.select(
-        F.row_number().over(w).alias("place"), "doc_id", "pos", "sentence", "score"
-    )
+    placed = best.withColumn("place", F.row_number().over(w))
+    return _with_text(placed, sentences).select("place", "doc_id", "pos", "sentence", "score")

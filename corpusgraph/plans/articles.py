@@ -57,7 +57,8 @@ def article_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sentences_and_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     a = _inputs.articles(spark, data_dir)
-    return summ.article_sentences(a), tf.tfidf_weights(a)
+    sentences = summ.save_sentences(a, f"{run_folder(spark, 'sentences')}/rows")
+    return sentences, tf.tfidf_table(a, summ.term_counts(sentences))
 
 
 def sentence_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +70,19 @@ def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summ.summarize(sentence_scores(spark, data_dir))
+    sentences, weights = _sentences_and_weights(spark, data_dir)
+    return summ.summarize(summ.score_table(sentences, weights), sentences=sentences)
 
 
 def top_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summ.top_sentences(sentence_scores(spark, data_dir))
+    sentences, weights = _sentences_and_weights(spark, data_dir)
+    return summ.top_sentences(summ.score_table(sentences, weights), sentences=sentences)
+
+
+def summary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each document's distinct terms that its summary covers."""
+    sentences, weights = _sentences_and_weights(spark, data_dir)
+    return summ.summary_coverage(sentences, summ.score_table(sentences, weights))
 
 
 def approx_article_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +152,17 @@ def article_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of documents with similar TF-IDF vectors."""
+    from corpusgraph.operators.models import article_clusters as clusters
+
+    return clusters(tfidf_weights(spark, data_dir), k=8).select("doc_id", "cluster")
+
+
+def article_clusters_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty clusters after exactly 25 rounds, with each document's similarity to its centre."""
     from corpusgraph.operators.models import article_clusters as clusters
 
-    return clusters(_inputs.articles(spark, data_dir))
+    return clusters(tfidf_weights(spark, data_dir), k=20, rounds=25)
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:

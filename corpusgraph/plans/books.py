@@ -139,3 +139,21 @@ def book_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusgraph.operators.models import book_year_estimate as estimate
 
     return estimate(_inputs.books(spark, data_dir))
+
+
+def book_year_estimate_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release years estimated from wording, over ``period_books``.
+
+    The errors on held-out books are written below the run folder, as ``errors``.
+    """
+    from corpusgraph.operators import models
+    from corpusgraph.session import run_folder
+    from corpusgraph.sources.books import load_books as parse
+    from corpusgraph.sources.tables import read_table
+
+    parsed = parse(read_table(spark, data_dir, "period_books"))
+    folder = run_folder(spark, "book-years")
+    models.book_year_by_wording(parsed).write.parquet(f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    models.year_errors(parsed, estimates).write.parquet(f"{folder}/errors")
+    return estimates

@@ -36,6 +36,9 @@ PROFILE_SCHEMA = StructType(
     ]
 )
 
+# Text folders of the TF-IDF job and the value that each holds.
+TERM_FOLDERS = {"counts": "freq", "tf": "tf", "weights": "tfidf"}
+
 
 def _read_profile(spark: SparkSession, path: str) -> DataFrame:
     return (
@@ -80,18 +83,34 @@ def ngram_profiles_job(raw_books: DataFrame, out: str) -> DataFrame:
 def tfidf_job(article_lines: DataFrame, out: str) -> DataFrame:
     """Write ``counts``, ``tf`` and ``weights`` TSV folders; quarantine invalid lines.
 
-    Returns ``(doc_id, term, freq, tf, doc_freq, tfidf)``.
+    The table is sorted once, and all three folders are written from that order.
+    Returns ``(doc_id, term, freq, tf, doc_freq, tfidf)``, read from ``out/table``.
     """
     out = out.rstrip("/")
     quarantined_articles(article_lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     articles = load_articles(article_lines)
     counts = tfm.term_counts(articles).persist(StorageLevel.MEMORY_AND_DISK)
-    table = tfm.tfidf_table(articles, counts).persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_term_table(table, f"{out}/counts", "freq")
-    sinks.write_term_table(table, f"{out}/tf", "tf")
-    sinks.write_term_table(table, f"{out}/weights", "tfidf")
-    counts.unpersist()
-    return table
+    table = tfm.tfidf_table(articles, counts).orderBy("doc_id", "term").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table.write.mode("overwrite").parquet(f"{out}/table")
+        for folder, value in TERM_FOLDERS.items():
+            sinks.write_term_table(table, f"{out}/{folder}", value, is_sorted=True)
+    finally:
+        table.unpersist()
+        counts.unpersist()
+    return article_lines.sparkSession.read.parquet(f"{out}/table")
+
+
+def term_tables_round_trip(article_lines: DataFrame, out: str) -> DataFrame:
+    """Run the TF-IDF job and read its three text folders back: ``(doc_id, term, freq, tf, tfidf)``.
+
+    A pair that a folder lacks gets null there.
+    """
+    spark = article_lines.sparkSession
+    tfidf_job(article_lines, out)
+    counts, tf, weights = (sinks.read_term_table(spark, f"{out}/{f}", v) for f, v in TERM_FOLDERS.items())
+    both = counts.join(tf, ["doc_id", "term"], "full_outer")
+    return both.join(weights, ["doc_id", "term"], "full_outer").select("doc_id", "term", *TERM_FOLDERS.values())
 
 
 def summary_job(article_lines: DataFrame, weights_dir: str, out: str, k: int = 5) -> DataFrame:
@@ -101,8 +120,12 @@ def summary_job(article_lines: DataFrame, weights_dir: str, out: str, k: int = 5
     """
     spark = article_lines.sparkSession
     weights = sinks.read_term_table(spark, weights_dir, "tfidf")
-    sentences = summ.article_sentences(load_articles(article_lines))
-    best = summ.summarize(summ.sentence_scores(sentences, weights), k).persist(StorageLevel.MEMORY_AND_DISK)
+    out = out.rstrip("/")
+    sentences = summ.save_sentences(load_articles(article_lines), f"{run_folder(spark, 'sentences')}/rows")
+    best = summ.summarize(summ.score_table(sentences, weights), k, sentences)
+    table = f"{run_folder(spark, 'summaries')}/rows"
+    best.write.parquet(table)
+    best = spark.read.parquet(table)
     sinks.write_summaries(best, out)
     return best
 
@@ -206,6 +229,11 @@ def load_term_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_term_table(read_table(spark, data_dir, "article_lines"), run_folder(spark, "term-table"))
 
 
+def term_table_sink_round_trip_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, TF and TF-IDF tables as text and back again, as later stages reuse them."""
+    return term_tables_round_trip(read_table(spark, data_dir, "article_lines"), run_folder(spark, "term-tables"))
+
+
 def pagerank_ideal_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank_top_job(
         read_table(spark, data_dir, "link_lines"),

@@ -135,6 +135,12 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 25) ->
     )
 
 
+def clicks_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest clicks from every page to the link-farm target, with the next page to click."""
+    target = lf.find_target(_inputs.titles(spark, data_dir))
+    return g.clicks_to_target(_inputs.edges(spark, data_dir), target)
+
+
 def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hub and authority scores of every page after 25 rounds."""
     return g.hub_authority_scores(_inputs.edges(spark, data_dir))

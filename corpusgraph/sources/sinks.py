@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType
 
 TERM_VALUE_TYPES = {"freq": LongType(), "tf": DoubleType(), "tfidf": DoubleType()}
 
@@ -25,36 +25,45 @@ def write_tsv(df: DataFrame, path: str, columns: list[str], order: list[str]) ->
     df.orderBy(*order).select(line).write.mode("overwrite").text(path)
 
 
-def write_term_table(table: DataFrame, path: str, value: str) -> None:
-    """Save ``(doc_id, term, <value>)`` as TSV lines grouped by document, then term."""
-    write_tsv(table, path, ["doc_id", "term", value], ["doc_id", "term"])
+# Characters that would break a line or field, and what is written for them. The
+# backslash comes first in writing and last in reading.
+ESCAPES = {"\\": "\\s", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
-def term_table_schema(value: str) -> StructType:
-    return StructType(
-        [
-            StructField("doc_id", StringType(), False),
-            StructField("term", StringType(), False),
-            StructField(value, TERM_VALUE_TYPES[value], False),
-        ]
-    )
+def _escaped(col: Column) -> Column:
+    for plain, code in ESCAPES.items():
+        col = F.replace(col, F.lit(plain), F.lit(code))
+    return col
+
+
+def _unescaped(col: Column) -> Column:
+    for plain, code in reversed(ESCAPES.items()):
+        col = F.replace(col, F.lit(code), F.lit(plain))
+    return col
+
+
+def write_term_table(table: DataFrame, path: str, value: str, is_sorted: bool = False) -> None:
+    """Save ``(doc_id, term, <value>)`` as TSV lines ordered by document, then term.
+
+    ``is_sorted`` says that the rows already come in that order.
+    """
+    if not is_sorted:
+        table = table.orderBy("doc_id", "term")
+    fields = [_escaped(F.col("doc_id")), _escaped(F.col("term")), _text(value)]
+    table.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_term_table(spark: SparkSession, path: str, value: str = "tfidf") -> DataFrame:
-    """Read a saved term table back with a declared schema.
+    """Read a saved term table back as ``(doc_id string, term string, <value>)``.
 
-    No quote character and no null marker are recognised, so every field comes
-    back exactly as written (an empty field stays an empty string).
+    Every field comes back exactly as written: there are no quotes or null markers,
+    an empty field is an empty string, and a value that is no number raises an error.
     """
-    return (
-        spark.read.schema(term_table_schema(value))
-        .option("sep", "\t")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "\u0001")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
+    fields = F.split("value", "\t", -1)
+    return spark.read.text(path).select(
+        _unescaped(fields[0]).alias("doc_id"),
+        _unescaped(fields[1]).alias("term"),
+        fields[2].cast(TERM_VALUE_TYPES[value]).alias(value),
     )
 
 

@@ -2,10 +2,11 @@
 
 Each job reads a folder of arriving files with ``readStream``, drops redelivered
 copies with streaming deduplication on the line (or path) key, keeps running
-totals in Spark's state store, and after every micro-batch upserts the totals
-that changed into a stored table (``foreachBatch``). The stored table is a
-:class:`~corpusgraph.operators.incremental.VersionedStore`, so a reader always
-sees a complete version.
+totals in Spark's state store, and after every micro-batch adds the totals that
+changed to a stored table (``foreachBatch``); a reader takes the newest total of
+each key. The stored table is a
+:class:`~corpusgraph.operators.incremental.VersionedStore`, so a batch is seen
+whole or not at all.
 
 Restarting a job with the same checkpoint folder resumes from the last
 committed batch: the source offsets and the state are restored, and a batch
@@ -34,17 +35,17 @@ def _reader(spark: SparkSession, schema: StructType, source_dir: str, files_per_
     )
 
 
-def upsert_totals(store: VersionedStore, keys: list[str]):
-    """A ``foreachBatch`` function replacing the stored rows of the keys in each batch."""
+PROFILE_KEYS = ["ngram", "year"]
+TERM_KEYS = ["doc_id", "term"]
+DEGREE_KEYS = ["src"]
+WINDOW_KEYS = ["window_start", "doc_id"]
+
+
+def add_totals(store: VersionedStore):
+    """A ``foreachBatch`` function storing the totals that a batch changed as a new version."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.latest()
-        if current == 0:
-            merged = batch
-        else:
-            old = store.read("totals", current)
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.write({"totals": merged}, current + 1)
+        store.write({"totals": batch}, store.latest() + 1)
 
     return apply
 
@@ -81,7 +82,7 @@ def unigram_profile_stream(
         F.sum("occ").cast("long").alias("occurrences"), F.sum("vol").cast("long").alias("volumes")
     )
     store = VersionedStore(spark, f"{work_dir}/profile")
-    return _start(totals, f"{work_dir}/checkpoint", upsert_totals(store, ["ngram", "year"]), once=once)
+    return _start(totals, f"{work_dir}/checkpoint", add_totals(store), once=once)
 
 
 def _article_fields(lines: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def term_counts_stream(
     store = VersionedStore(spark, f"{work_dir}/counts")
     return [
         _quarantine(bad, f"{work_dir}/quarantine", f"{work_dir}/checkpoint-quarantine", once),
-        _start(totals, f"{work_dir}/checkpoint", upsert_totals(store, ["doc_id", "term"]), once=once),
+        _start(totals, f"{work_dir}/checkpoint", add_totals(store), once=once),
     ]
 
 
@@ -148,7 +149,7 @@ def link_degrees_stream(
     store = VersionedStore(spark, f"{work_dir}/degrees")
     return [
         _quarantine(bad, f"{work_dir}/quarantine", f"{work_dir}/checkpoint-quarantine", once),
-        _start(totals, f"{work_dir}/checkpoint", upsert_totals(store, ["src"]), once=once),
+        _start(totals, f"{work_dir}/checkpoint", add_totals(store), once=once),
     ]
 
 
@@ -168,21 +169,23 @@ def article_window_counts_stream(
     state can be dropped. Per ``(window, doc_id)`` line counts go to
     ``<work_dir>/windows``; :func:`window_totals` sums them per window.
     """
-    lines = _reader(spark, schema, source_dir, files_per_batch).dropDuplicates(["source_file", "line_no"])
-    fields = _article_fields(lines).where(F.col("valid") & F.col("edited_at").isNotNull())
+    edited = _reader(spark, schema, source_dir, files_per_batch).where(F.col("edited_at").isNotNull())
+    # Copies of a line share its edit time; with it in the key, the watermark ends their state too.
+    lines = edited.withWatermark("edited_at", lateness).dropDuplicates(["source_file", "line_no", "edited_at"])
     counted = (
-        fields.withWatermark("edited_at", lateness)
+        _article_fields(lines)
+        .where("valid")
         .groupBy(F.window("edited_at", "1 hour").alias("w"), "doc_id")
         .agg(F.count("*").alias("lines"))
         .select(F.col("w.start").alias("window_start"), "doc_id", "lines")
     )
     store = VersionedStore(spark, f"{work_dir}/windows")
-    return _start(counted, f"{work_dir}/checkpoint", upsert_totals(store, ["window_start", "doc_id"]), once=once)
+    return _start(counted, f"{work_dir}/checkpoint", add_totals(store), once=once)
 
 
 def window_totals(store: VersionedStore) -> DataFrame:
     """``(window_start, lines, docs)`` from the stored per-document window counts."""
-    per_doc = store.read("totals")
+    per_doc = store.read_newest("totals", WINDOW_KEYS)
     return per_doc.groupBy("window_start").agg(
         F.sum("lines").cast("long").alias("lines"), F.count("*").alias("docs")
     )

@@ -64,3 +64,11 @@ def test_term_table_round_trip(spark, lines, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in w.collect())
     text = spark.read.text(f"{scratch_dir}/w").collect()
     assert all(r.value.count("\t") == 2 and '"' not in r.value for r in text)
+
+
+def test_awkward_fields_survive_the_term_tables(spark, scratch_dir):
+    # Made-up ids that hold what a text format could trip over.
+    ids = ["", " a ", '"q"', "back\\slash", "\\s", "\\\\t", "tab\tin", "line\nbreak", "cr\r\nlf", "null", "\x00", "\x01"]
+    rows = [(i, t, 0.1 + n) for n, i in enumerate(ids) for t in ("null", "nan", "0123")]
+    sinks.write_term_table(spark.createDataFrame(rows, "doc_id string, term string, tfidf double"), f"{scratch_dir}/w", "tfidf")
+    assert sorted(map(tuple, sinks.read_term_table(spark, f"{scratch_dir}/w").collect())) == sorted(rows)

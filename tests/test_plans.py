@@ -35,5 +35,5 @@ def test_rank_round_moves_only_contributions(spark, data_dir):
     top = round_plan.split("InMemoryRelation")[0]
     assert "ShuffledHashJoin" in top
     # The only shuffle of the round is the aggregation of contributions by page.
-    assert top.count("Exchange") == 1
+    assert top.count("Exchange hashpartitioning") == 1 and "Exchange SinglePartition" not in top
     graph.release()
