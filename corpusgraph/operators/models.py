@@ -63,25 +63,24 @@ def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFr
     first = vectors.select("doc_id").distinct().orderBy("doc_id").limit(k)
     # At most k rows are numbered, and broadcast.
     chosen = first.withColumn("cluster", F.row_number().over(Window.orderBy("doc_id")))
-    names = [f"c{i}" for i in range(1, k + 1)]
+    names = [f"c{i}" for i in range(1, chosen.count() + 1)]
+    if not names:
+        return vectors.select("doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
 
     def sums(assigned: DataFrame) -> DataFrame:
         own = [F.sum(F.when(F.col("cluster") == i, F.col("x"))).alias(c) for i, c in enumerate(names, 1)]
         return assigned.groupBy("term").agg(*own)
 
     centres = sums(vectors.join(F.broadcast(chosen), "doc_id")).checkpoint()
-    count = chosen.count()
     for r in range(1, rounds + 1):
         dots = vectors.join(centres, "term", "left").groupBy("doc_id").agg(
             *[F.coalesce(F.sum(F.col("x") * F.col(c)), F.lit(0.0)).alias(c) for c in names]
         )
         ranked = [
             F.struct(F.round(c, 12).alias("near"), F.lit(-i).alias("first"), F.col(c).alias("dot"))
-            for i, c in enumerate(names[:count], 1)
+            for i, c in enumerate(names, 1)
         ]
-        best = dots.select("doc_id", F.array_max(F.array(*ranked)).alias("best")) if ranked else None
-        if best is None:
-            return vectors.select("doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
+        best = dots.select("doc_id", F.array_max(F.array(*ranked)).alias("best"))
         placed = best.select(
             "doc_id", (-F.col("best.first")).alias("cluster"), F.col("best.dot").alias("similarity")
         ).checkpoint()
@@ -89,10 +88,11 @@ def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFr
             return placed
         new = sums(vectors.join(placed, "doc_id")).checkpoint()
         size = new.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in names]).first()
-        old = centres.select("term", *[F.col(c).alias(f"old_{c}") for c in names])
-        centres = new.join(old, "term", "full_outer").select(
-            "term", *[(F.col(c) / size[c] if size[c] else F.col(f"old_{c}")).alias(c) for c in names]
-        )
+        filled, empty = [c for c in names if size[c]], [c for c in names if not size[c]]
+        scaled = new.select("term", *[(F.col(c) / size[c]).alias(c) for c in filled])
+        if empty:
+            scaled = scaled.join(centres.select("term", *empty), "term", "full_outer").checkpoint()
+        centres = scaled
 
 
 def article_topics(articles: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
