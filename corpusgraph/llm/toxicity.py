@@ -5,11 +5,13 @@ between the two have a Dirichlet prior that follows the classes' overall shares,
 only where chance would hardly give them; so words that are rare or equally common say
 nothing. Inflected forms share evidence: a word without its own falls back on its first six, five or four letters.
 
-A document's word scores, less a small cost a word, are scanned once for all maximal
-scoring segments. How high a segment scores by chance depends on the document's length as
-an extreme value does: about ``K * length * exp(-rate * score)`` such segments are expected
-in clean text. That number decides which passages are significant. The share of toxic
-documents among those as surprising as a document's best passage is the document's score.
+A passage scores what its word forms do, less a small cost a word. Each form counts once in
+a passage, so that a repeated line doesn't add up, but anew in every other passage. The best
+passage of a document is found first, then the best ones before and after it, and so on. How
+high a passage scores by chance depends on the document's length as an extreme value does:
+about ``K * length * exp(-rate * score)`` such passages are expected in clean text. That
+number decides which passages are significant. The share of toxic documents among those as
+surprising as a document's best passage is the document's score.
 
 Word forms are hashed into a table of fixed size, so the model that every task receives
 does not grow with the corpus. Forms that share an entry share counts; an entry is read as
@@ -20,7 +22,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -133,47 +136,91 @@ def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return np.where(evidence >= EVIDENCE, odds, 0).astype(np.float32)
 
 
-def maximal_segments(places: np.ndarray, scores: np.ndarray) -> list[Passage]:
-    """All maximal scoring segments of a text in one scan.
+def best_passages(places: np.ndarray, forms: np.ndarray, scores: np.ndarray, least: float) -> list[Passage]:
+    """The best passage of a text, and all others that score ``least`` or more, in order.
 
-    ``places`` are the numbers of the words with positive scores; all other words, and the
-    cost of these, lower the running total by ``STEP_COST`` each.
+    ``places``, ``forms`` and ``scores`` describe the words with positive scores. Every word
+    costs ``STEP_COST``, and a form scores once a passage. After the best passage those before
+    and after it are searched in the same way.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
-    gained = 0.0
-    for place, score in zip(places.tolist(), scores.tolist(), strict=True):
-        before = gained - STEP_COST * place
-        gained += score
-        own = (place, place, before, gained - STEP_COST * (place + 1))
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= own[2]:
+    at, form, gain = places.tolist(), forms.tolist(), scores.tolist()
+    tops, froms = np.zeros(len(at)), np.full(len(at), -1)
+
+    def scan(start: int, stop: int) -> None:
+        """Put into ``tops`` and ``froms`` the best passage that ends at each word and begins at ``start`` or later."""
+        # A start is dropped once a later one does as well: it can't do better again, since what a
+        # word adds to a passage it adds to all shorter ones. ``leads`` tells by how much each start
+        # that is left is ahead of the next.
+        starts: list[int] = []
+        leads: list[float] = []
+        seen: dict[int, int] = {}
+        top = 0.0
+
+        def settle(k: int) -> None:
+            nonlocal top
+            while k >= 0 and leads[k] <= 0:
+                lead = leads.pop(k)
+                del starts[k]
+                if k:
+                    leads[k - 1] += lead
+                else:
+                    top -= lead
                 k -= 1
-            if k < 0 or found[k][3] >= own[3]:
-                found.append(own)
-                break
-            own = (found[k][0], own[1], found[k][2], own[3])
-            del found[k:]
-    return [Passage(a, b, after - before) for a, b, before, after in found]
 
-
-def passages_of(texts: pa.Array, odds: np.ndarray) -> tuple[np.ndarray, list[list[Passage]]]:
-    """Number of words and the scoring passages of each text."""
+        for i in range(start, stop):
+            if froms[i] >= start:
+                return  # an earlier scan found the same from here on
+            if starts:
+                step = STEP_COST * (at[i] - at[i - 1])
+                top -= step
+                leads[-1] = gain[i - 1] - step
+                settle(len(leads) - 1)
+            if not starts:
+                top = -STEP_COST
+            starts.append(i)
+            leads.append(math.inf)
+            k = bisect_right(starts, seen.get(form[i], -1)) - 1
+            seen[form[i]] = i
+            if k >= 0:  # starts up to there hold the form already
+                leads[k] -= gain[i]
+                settle(k)
+            else:
+                top += gain[i]
+            tops[i], froms[i] = top, starts[0]
+
+    scan(0, len(at))
+    found, parts = [], [(0, len(at))]
+    while parts:
+        start, stop = parts.pop()
+        if start == stop:
+            continue
+        last = start + int(np.argmax(tops[start:stop]))
+        if found and tops[last] < least:
+            continue
+        first = int(froms[last])
+        found.append(Passage(at[first], at[last], float(tops[last])))
+        scan(last + 1, stop)
+        parts += [(start, first), (last + 1, stop)]
+    return sorted(found)
+
+
+def passages_of(
+    texts: pa.Array, odds: np.ndarray, least: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, list[list[Passage]]]:
+    """Number of words of each text, and its best passage with all that score ``least(n_words)`` or more."""
     first, number, entries = word_entries(texts)
     form = np.zeros(entries.shape[1], np.float32)
     for own in entries:  # the most specific form with evidence decides
         form = np.where(form == 0, odds[own], form)
     scores = form[number]
     places = np.flatnonzero(scores > STEP_COST)
-    # A form speaks once a text, so that a repeated line doesn't add up.
-    text = np.searchsorted(first, places, side="right") - 1
-    places = places[np.sort(np.unique(text * max(len(form), 1) + number[places], return_index=True)[1])]
     bounds = np.searchsorted(places, first)
+    n_words = np.diff(first)
     found = []
-    for k in range(len(texts)):
+    for k, low in enumerate(least(n_words).tolist()):
         own = places[bounds[k] : bounds[k + 1]]
-        found.append(maximal_segments(own - first[k], scores[own]) if len(own) else [])
-    return np.diff(first), found
+        found.append(best_passages(own - first[k], number[own], scores[own], low) if len(own) else [])
+    return n_words, found
 
 
 def fit(labelled: DataFrame) -> Model:
@@ -183,22 +230,27 @@ def fit(labelled: DataFrame) -> Model:
     Without documents of both classes every score is the share of toxic ones.
     """
     labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("long").alias("label"))
+    labelled = labelled.persist()  # read twice, and finding the labelled texts may move the whole corpus
     counts = count_words(labelled)
     spark = labelled.sparkSession
     others = spark.sparkContext.broadcast([log_odds(*(counts.sum(axis=0) - own)) for own in counts])
 
+    def best_only(n_words: np.ndarray) -> np.ndarray:
+        return np.full(len(n_words), np.inf)
+
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             fold, label = _folds(block), block.column("label").to_numpy()
             for k in range(FOLDS):
                 rows = np.flatnonzero(fold == k)
-                n_words, found = passages_of(block.column("text").take(pa.array(rows)), others.value[k])
+                n_words, found = passages_of(block.column("text").take(pa.array(rows)), others.value[k], best_only)
                 top = np.array([max((p.score for p in x), default=0.0) for x in found])
                 bins = np.round(top * 8), np.round(np.log(np.maximum(n_words, 1)) * 4)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (label[rows], *bins)], ["label", "top", "size"])
 
     # Binned scores and lengths: some thousand rows, for any number of documents.
     bins = labelled.mapInArrow(best, "label long, top double, size double").groupBy("label", "top", "size").count().toArrow()
+    labelled.unpersist()
     label, top, size, n = (bins[c].to_numpy().astype(float) for c in ("label", "top", "size", "count"))
     top, size = top / 8, np.exp(size / 4)
     odds = log_odds(*counts.sum(axis=0))
@@ -247,13 +299,17 @@ def score_toxicity(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     passage = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())]))
 
+    def least(n_words: np.ndarray) -> np.ndarray:
+        model = shared.value
+        return (np.log(model.scale * np.maximum(n_words, 1)) - math.log(chance)) / model.rate
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for block in blocks(batches):
-            n_words, found = passages_of(block.column("text"), model.odds)
+            n_words, found = passages_of(block.column("text"), model.odds, least)
             top = np.array([max((p.score for p in x), default=0.0) for x in found])
-            least = (np.log(model.scale * np.maximum(n_words, 1)) - math.log(chance)) / model.rate
-            kept = [[p._asdict() for p in x if p.score >= low] for x, low in zip(found, least.tolist(), strict=True)]
+            low = least(n_words).tolist()
+            kept = [[p._asdict() for p in x if p.score >= own] for x, own in zip(found, low, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [block.column("key"), pa.array(model.probability(top, n_words)), pa.array(kept, passage)],
                 ["key", "score", "passages"],

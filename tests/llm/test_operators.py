@@ -18,7 +18,7 @@ from corpusgraph.llm.pieces import PieceTable
 from corpusgraph.llm.sharding import curve_shards, hilbert_index
 from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.token_archive import Segment, pack, read_tokens, write_tokens
-from corpusgraph.llm.toxicity import fit, score_toxicity
+from corpusgraph.llm.toxicity import STEP_COST, best_passages, fit, score_toxicity
 from corpusgraph.llm.warc import read_records, write_records
 
 
@@ -143,3 +143,30 @@ def test_toxicity_on_held_out_texts(spark):
     tests = [(i, text(i % 2)) for i in range(40)] + [(40, None), (42, "")]
     found = score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()
     assert all((r.score >= 0.3) == bool(r.doc_id % 2) for r in found) and len(found) == 42
+
+
+def test_passages_that_reuse_words_are_found():
+    # Four forms that stand alone at first, then together twice.
+    places = np.array([0, 700, 1400, 2100, 4000, 4001, 4002, 4003, 9000, 9001, 9002, 9003])
+    found = best_passages(places, np.tile(np.arange(4), 3), np.full(12, 3.0), 10.0)
+    assert [(p.first, p.last) for p in found] == [(4000, 4003), (9000, 9003)]
+    assert all(abs(p.score - (12 - 4 * STEP_COST)) < 1e-9 for p in found)
+
+
+def test_no_passage_is_better_or_left_out():
+    pick = np.random.default_rng(5)
+    for _ in range(300):
+        n = int(pick.integers(1, 25))
+        places = np.sort(pick.choice(4000, n, replace=False)).tolist()
+        forms = pick.integers(0, 6, n)
+        scores = pick.uniform(0.1, 4, 6)[forms]
+        found = best_passages(np.array(places), forms, scores, 2.0)
+        every = {}
+        for a in range(n):
+            for b in range(a, n):
+                own = dict(zip(forms[a : b + 1], scores[a : b + 1], strict=True))
+                every[places[a], places[b]] = sum(own.values()) - STEP_COST * (places[b] - places[a] + 1)
+        assert all(abs(every[p.first, p.last] - p.score) < 1e-9 for p in found)
+        assert abs(max(p.score for p in found) - max(every.values())) < 1e-9
+        free = [x for (a, b), x in every.items() if all(b < p.first or a > p.last for p in found)]
+        assert max(free, default=0) < 2.0
