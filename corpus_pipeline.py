@@ -1,8 +1,8 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of
-tables; it returns documents with the same columns, or a listing at the end. Results are
-written as Parquet between stages, so a lost executor never costs more than one stage.
+tables; it returns documents with the same columns, or a listing at the end. The mix adds
+the column ``position``, by which the token files are ordered. Results are written as Parquet between stages, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix uses them, in training order.
+    """Documents as often as the source mix uses them, with their ``position`` in training.
 
     Where a source's share ends inside a document, its last copy holds the first words only.
     """
@@ -59,12 +59,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     )
     cut = F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")
     text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text"))
-    return training_order(mixed).withColumn("text", text).select(docs.columns)
+    return training_order(mixed).withColumn("text", text).select(*docs.columns, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of all documents, and the listing read back from them."""
-    parts = write_tokens(docs, run_folder(spark, "tokens"), queries.byte_tokenizer())
+    """Token files of all documents in training order, and the listing read back from them."""
+    parts = write_tokens(docs, run_folder(spark, "tokens"), queries.byte_tokenizer(), order="position")
     return read_tokens(spark, parts, docs.schema["doc_id"].dataType.simpleString())
 
 

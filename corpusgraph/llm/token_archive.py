@@ -151,19 +151,21 @@ def with_end(bounds: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndarr
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
+    order: str | None = None,
 ) -> list[Part]:
-    """Encode each row's text and write the ids to ``folder`` in ascending order of ``key``.
+    """Encode each row's text and write the ids to ``folder`` in ascending order of ``order``, or else of ``key``.
 
-    A null text is an empty one and leaves its end id alone. Null keys come first; rows with
-    equal keys follow each other in the order they are read. An empty table writes no file.
+    A null text is an empty one and leaves its end id alone. Nulls come first in the order; rows
+    equal in it follow each other in the order they are read. An empty table writes no file.
     ``folder`` is a URI that every executor reaches. A task that is run again writes a new
     file, and only the files of tasks that succeeded are listed in the result.
     """
     spark = docs.sparkSession
-    narrow = docs.select(docs[key].alias("id"), docs[text].alias("text"))
+    narrow = docs.select(docs[key].alias("id"), docs[text].alias("text"), *([docs[order].alias("order")] if order else []))
     narrow = narrow.withColumn("row", F.monotonically_increasing_id())
-    ranged = narrow.repartitionByRange(shuffle_partitions(spark), "id", "row").sortWithinPartitions("id", "row")
+    by = ("order" if order else "id", "row")
+    ranged = narrow.repartitionByRange(shuffle_partitions(spark), *by).sortWithinPartitions(*by)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(tokenizer)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from corpusgraph.llm import substrings
 from corpusgraph.llm.decontaminate import find_contamination
 from corpusgraph.llm.mixing import mix_sources
@@ -170,3 +171,15 @@ def test_no_passage_is_better_or_left_out():
         assert abs(max(p.score for p in found) - max(every.values())) < 1e-9
         free = [x for (a, b), x in every.items() if all(b < p.first or a > p.last for p in found)]
         assert max(free, default=0) < 2.0
+
+
+def test_token_files_follow_the_training_order(spark, scratch_dir):
+    docs = spark.createDataFrame(
+        [(i, "word " * (5 + i % 7), "en", f"s{i % 3}") for i in range(90)], "doc_id long, text string, lang string, source string"
+    )
+    corpus_pipeline.mix(spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
+    mixed = spark.read.parquet(f"{scratch_dir}/mixed")
+    listed = [r.doc_id for r in corpus_pipeline.encode(spark, mixed, "").orderBy("start").collect()]
+    wanted = [r.doc_id for r in mixed.orderBy("position").collect()]
+    # The sources' first documents share position 0.
+    assert set(listed[:3]) == set(wanted[:3]) and listed[3:] == wanted[3:] and listed != sorted(listed)
