@@ -50,16 +50,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the source mix uses them, with their ``position`` in training.
 
-    Where a source's share ends inside a document, its last copy holds the first words only.
+    Where a source's share ends inside a document, the document is used whole or not at all,
+    whichever comes nearer to the share.
     """
-    words = word_list(F.col("text"))
-    sized = docs.withColumn("size", F.size(words).cast("long"))
+    sized = docs.withColumn("size", F.size(word_list(F.col("text"))).cast("long"))
     mixed = mix_sources(
         sized, queries.SOURCE_WEIGHTS, queries.SOURCE_RAMPS, queries.MIX_SHARE, queries.MIX_REPEATS
     )
-    cut = F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text"))
-    return training_order(mixed).withColumn("text", text).select(*docs.columns, "position")
+    return training_order(mixed).where(2 * F.col("words") >= F.col("size")).select(*docs.columns, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

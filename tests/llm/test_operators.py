@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corpusgraph.llm import substrings
+from corpusgraph.llm import queries, substrings
 from corpusgraph.llm.decontaminate import find_contamination
 from corpusgraph.llm.mixing import mix_sources
 from corpusgraph.llm.neighbours import nearest_vectors
@@ -183,3 +184,16 @@ def test_token_files_follow_the_training_order(spark, scratch_dir):
     wanted = [r.doc_id for r in mixed.orderBy("position").collect()]
     # The sources' first documents share position 0.
     assert set(listed[:3]) == set(wanted[:3]) and listed[3:] == wanted[3:] and listed != sorted(listed)
+
+
+def test_the_mix_keeps_documents_whole(spark):
+    texts = {i: f"{i}  \n" + "word  " * (20 + i) for i in range(30)}
+    docs = spark.createDataFrame([(i, x, f"s{i % 3}") for i, x in texts.items()], "doc_id long, text string, source string")
+    sized = docs.withColumn("size", F.col("doc_id") + 21)
+    targets = {r.source: r.target for r in mix_sources(
+        sized, queries.SOURCE_WEIGHTS, queries.SOURCE_RAMPS, queries.MIX_SHARE, queries.MIX_REPEATS
+    ).collect()}
+    rows = corpus_pipeline.mix(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    for source, target in targets.items():
+        assert abs(sum(r.doc_id + 21 for r in rows if r.source == source) - target) <= 26
