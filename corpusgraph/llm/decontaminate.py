@@ -33,8 +33,12 @@ def plain_words(text: Column) -> Column:
 
 
 def _loose_words(text: Column) -> Column:
-    """Words in lower case throughout, which is faster; equal plain words are equal here too."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), GAPS), "")
+    """Words in lower case throughout, which is faster; equal plain words are equal here too.
+
+    What a capital sigma becomes depends on the characters after the word, so both small forms are made one.
+    """
+    lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ"))
+    return F.array_remove(F.split(lower, GAPS), "")
 
 
 def _hashes(words: Column, length: int) -> Column:

@@ -197,3 +197,10 @@ def test_the_mix_keeps_documents_whole(spark):
     assert all(r.text == texts[r.doc_id] for r in rows)
     for source, target in targets.items():
         assert abs(sum(r.doc_id + 21 for r in rows if r.source == source) - target) <= 26
+
+
+def test_benchmark_hits_in_greek_capitals(spark):
+    words = [f"ΛΟΓΟ{x}Σ" for x in "ΑΒΓΔΕΖΗΘΙΚΛΜ"]
+    docs = spark.createDataFrame([(1, ".".join(words)), (2, " ".join(words))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id: r.n_hit for r in find_contamination(docs, items).collect()} == {1: 12, 2: 12}
