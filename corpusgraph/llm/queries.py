@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusgraph.llm.decontaminate import find_contamination
+from corpusgraph.llm.lexical import ranked_documents
 from corpusgraph.llm.mixing import mix_sources
 from corpusgraph.llm.neighbours import nearest_vectors
+from corpusgraph.llm.products import top_products
 from corpusgraph.llm.sharding import curve_shards
 from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.sizing import word_list
@@ -124,3 +126,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one, by cosine."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def greatest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other embeddings with the greatest inner product for every fiftieth one, exactly."""
+    return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return ranked_documents(*(read_table(spark, folder, name) for name in ("documents", "benchmark")), k=10)
