@@ -18,7 +18,7 @@ from corpusgraph.llm.sizing import word_list
 from corpusgraph.llm.substrings import drop_repeats
 from corpusgraph.llm.token_archive import read_tokens, write_tokens
 from corpusgraph.llm.token_counts import count_tokens
-from corpusgraph.llm.toxicity import Model, fit, score_toxicity
+from corpusgraph.llm.toxicity import Model, fit, labelled_texts, score_toxicity
 from corpusgraph.llm.warc import read_headers, write_records
 from corpusgraph.session import run_folder
 from corpusgraph.sources.tables import read_table
@@ -103,8 +103,7 @@ def _held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> Model:
     """A model learned from the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~_held_out())
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
+    return fit(labelled_texts(docs, labels))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,8 @@ about ``K * length * exp(-rate * score)`` such passages are expected in clean te
 number decides which passages are significant. The share of toxic documents among those as
 surprising as a document's best passage is the document's score.
 
-Word forms are hashed into a table of fixed size, so the model that every task receives
-does not grow with the corpus. Forms that share an entry share counts; an entry is read as
-evidence only where one class clearly prevails, which chance mixtures seldom do.
+The model is learned from a bounded number of labelled documents and keeps only the word forms
+that tell the classes apart.
 """
 
 from __future__ import annotations
@@ -29,13 +28,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusgraph.llm.batches import blocks, words_of
+from corpusgraph.llm.blocks import saved
 
-ENTRIES = 1 << 20
+#: Labelled documents that a model is learned from, about.
+LABELLED = 40_000
 #: Letters of a word's shortened forms, from the most to the least specific.
 STEMS = (6, 5, 4)
 #: Parts of the labelled documents, each scored by what the others teach.
@@ -56,10 +56,14 @@ class Passage(NamedTuple):
     score: float
 
 
+#: Log-odds of whole words, then of each length of shortened forms; forms without evidence are left out.
+Odds = tuple[dict[str, float], ...]
+
+
 class Model(NamedTuple):
-    """Log-odds by entry, the extreme-value constants, and the share of toxic texts by surprise."""
+    """Log-odds of word forms, the extreme-value constants, and the share of toxic texts by surprise."""
 
-    odds: np.ndarray
+    odds: Odds
     rate: float
     scale: float
     steps: np.ndarray
@@ -74,50 +78,48 @@ class Model(NamedTuple):
         return np.interp(self.surprise(score, n_words), self.steps, self.shares)
 
 
-def word_entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word of each text, each word's number, and the entries of each number's forms."""
+def word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """First word of each text, the number of each word's form, and the forms."""
     first, words = words_of(pc.utf8_lower(pc.fill_null(texts, "")))
     coded = pc.utf8_trim(words, ".,;:!?\"'()[]*#").dictionary_encode()
-    forms = coded.dictionary.to_pylist()
-    digest = xxhash.xxh3_64_intdigest
-    entries = [np.fromiter((digest(w) % ENTRIES for w in forms), np.int64, len(forms))]
-    for n in STEMS:
-        entries.append(np.fromiter((digest(w[:n], n) % ENTRIES for w in forms), np.int64, len(forms)))
-    return first, coded.indices.to_numpy(), np.stack(entries)
+    return first, coded.indices.to_numpy(), coded.dictionary
+
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = LABELLED
+) -> DataFrame:
+    """``(text, label)`` of about ``rows`` documents with a label of 0 or 1, chosen by a hash of their key.
+
+    Of several labels for a key the greatest counts. Only the chosen keys meet the documents,
+    whose texts are read in one pass and not shuffled.
+    """
+    labels = labels.groupBy(key).agg(F.max(label).cast("long").alias("label")).where(F.col("label").isin(0, 1))
+    share = min(1.0, rows / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "label")
 
-def count_words(labelled: DataFrame) -> np.ndarray:
-    """Documents that hold each entry, by fold and label, from all rows of ``(text, label)``."""
 
+def count_forms(labelled: DataFrame) -> DataFrame:
+    """``(letters, form, n0, n1, ...)``: documents that hold each form, by fold and label; 0 letters for whole words."""
     names = [f"n{k}" for k in range(2 * FOLDS)]
-    schema = ", ".join(["entry long", *[f"{name} long" for name in names]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), ENTRIES), np.int64)
         for block in blocks(batches):
-            first, number, entries = word_entries(block.column("text"))
-            n_forms = entries.shape[1]
-            if not n_forms:
+            first, number, forms = word_forms(block.column("text"))
+            if not len(forms):
                 continue
             text = np.repeat(np.arange(block.num_rows), np.diff(first))
-            text, number = np.divmod(np.unique(text * n_forms + number), n_forms)  # once a document
+            text, number = np.divmod(np.unique(text * len(forms) + number), len(forms))  # once a document
             kind = (_folds(block) * 2 + block.column("label").to_numpy())[text]
-            for k in range(len(names)):
-                weights = np.bincount(number[kind == k], minlength=n_forms)
-                for own in entries:
-                    counts[k] += np.bincount(own, weights, ENTRIES).astype(np.int64)
-        used = np.flatnonzero(counts.any(axis=0))
-        for start in range(0, len(used), 100_000):
-            some = used[start : start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *counts[:, some])], ["entry", *names])
-
-    sums = labelled.mapInArrow(count, schema).groupBy("entry").agg(
-        *[F.sum(c).alias(c) for c in names]
-    ).toArrow()  # a row an entry of the fixed table at most
-    counts = np.zeros((len(names), ENTRIES))
-    for k, name in enumerate(names):
-        counts[k, sums["entry"].to_numpy()] = sums[name].to_numpy()
-    return counts.reshape(FOLDS, 2, ENTRIES)
+            counts = [pa.array(np.bincount(number[kind == k], minlength=len(forms))) for k in range(len(names))]
+            for letters in (0, *STEMS):
+                own = pc.utf8_slice_codeunits(forms, 0, letters) if letters else forms
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(forms), letters, np.int32)), own, *counts], ["letters", "form", *names]
+                )
+
+    schema = ", ".join(["letters int, form string", *[f"{name} long" for name in names]])
+    return labelled.mapInArrow(count, schema).groupBy("letters", "form").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def _folds(block: pa.RecordBatch) -> np.ndarray:
@@ -125,15 +127,38 @@ def _folds(block: pa.RecordBatch) -> np.ndarray:
     return np.array([zlib.crc32((x or "").encode()) % FOLDS for x in block.column("text").to_pylist()], np.int64)
 
 
-def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log-odds of each entry between toxic and clean text, 0 where chance may explain them."""
-    share = (toxic.sum() + 0.5) / (toxic.sum() + clean.sum() + 1)
-    odds = np.log((toxic + PRIOR * share) / (clean + PRIOR * (1 - share)) * (1 - share) / share)
-    both = np.maximum(toxic + clean, 1)
-    evidence = toxic * np.log(np.maximum(toxic, 1) / (both * share)) + clean * np.log(
-        np.maximum(clean, 1) / (both * (1 - share))
+def log_odds(clean: Column, toxic: Column, share: float) -> Column:
+    """Log-odds of a form between toxic and clean text, 0 where chance may explain them.
+
+    ``share`` is the toxic share of all sightings.
+    """
+    odds = F.log((toxic + PRIOR * share) / (clean + PRIOR * (1 - share)) * ((1 - share) / share))
+    evidence = toxic * F.log(F.greatest(toxic, F.lit(1)) / ((toxic + clean) * share)) + clean * F.log(
+        F.greatest(clean, F.lit(1)) / ((toxic + clean) * (1 - share))
     )
-    return np.where(evidence >= EVIDENCE, odds, 0).astype(np.float32)
+    return F.when((toxic + clean > 0) & (evidence >= EVIDENCE), odds).otherwise(0.0)
+
+
+def learn_odds(counts: DataFrame) -> list[Odds]:
+    """Log-odds learned from all folds but each one in turn, and last from all."""
+    sums = np.array(counts.agg(*[F.sum(f"n{k}") for k in range(2 * FOLDS)]).first(), float)
+    sums = np.nan_to_num(sums).reshape(FOLDS, 2)
+    columns = []
+    for left_out in (*range(FOLDS), None):
+        folds = [k for k in range(FOLDS) if k != left_out]
+        clean, toxic = sums[folds].sum(axis=0)
+        own = [sum((F.col(f"n{2 * k + kind}") for k in folds), F.lit(0)) for kind in (0, 1)]
+        columns.append(log_odds(*own, (toxic + 0.5) / (toxic + clean + 1)).alias(f"odds{len(columns)}"))
+    # Only forms with evidence reach the driver: a small part of the words of a bounded number of texts.
+    told = counts.select("letters", "form", *columns).where(" or ".join(f"odds{k} != 0" for k in range(FOLDS + 1))).toArrow()
+    letters, forms = told["letters"].to_pylist(), told["form"].to_pylist()
+    found = [tuple({} for _ in (0, *STEMS)) for _ in columns]
+    place = {n: k for k, n in enumerate((0, *STEMS))}
+    for k, odds in enumerate(found):
+        for n, form, value in zip(letters, forms, told[f"odds{k}"].to_pylist(), strict=True):
+            if value:
+                odds[place[n]][form] = value
+    return found
 
 
 def best_passages(places: np.ndarray, forms: np.ndarray, scores: np.ndarray, least: float) -> list[Passage]:
@@ -205,14 +230,19 @@ def best_passages(places: np.ndarray, forms: np.ndarray, scores: np.ndarray, lea
 
 
 def passages_of(
-    texts: pa.Array, odds: np.ndarray, least: Callable[[np.ndarray], np.ndarray]
+    texts: pa.Array, odds: Odds, least: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, list[list[Passage]]]:
     """Number of words of each text, and its best passage with all that score ``least(n_words)`` or more."""
-    first, number, entries = word_entries(texts)
-    form = np.zeros(entries.shape[1], np.float32)
-    for own in entries:  # the most specific form with evidence decides
-        form = np.where(form == 0, odds[own], form)
-    scores = form[number]
+    first, number, forms = word_forms(texts)
+    whole, *stems = odds
+    stems = list(zip(STEMS, stems, strict=True))
+
+    def score(word: str) -> float:
+        if word in whole:
+            return whole[word]
+        return next((own[word[:n]] for n, own in stems if word[:n] in own), 0.0)  # the most specific form decides
+
+    scores = np.fromiter(map(score, forms.to_pylist()), float, len(forms))[number] if len(forms) else np.zeros(0)
     places = np.flatnonzero(scores > STEP_COST)
     bounds = np.searchsorted(places, first)
     n_words = np.diff(first)
@@ -230,10 +260,9 @@ def fit(labelled: DataFrame) -> Model:
     Without documents of both classes every score is the share of toxic ones.
     """
     labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("long").alias("label"))
-    labelled = labelled.persist()  # read twice, and finding the labelled texts may move the whole corpus
-    counts = count_words(labelled)
-    spark = labelled.sparkSession
-    others = spark.sparkContext.broadcast([log_odds(*(counts.sum(axis=0) - own)) for own in counts])
+    labelled = saved(labelled, "labelled")
+    *parts, odds = learn_odds(saved(count_forms(labelled), "forms"))
+    others = labelled.sparkSession.sparkContext.broadcast(parts)
 
     def best_only(n_words: np.ndarray) -> np.ndarray:
         return np.full(len(n_words), np.inf)
@@ -250,10 +279,8 @@ def fit(labelled: DataFrame) -> Model:
 
     # Binned scores and lengths: some thousand rows, for any number of documents.
     bins = labelled.mapInArrow(best, "label long, top double, size double").groupBy("label", "top", "size").count().toArrow()
-    labelled.unpersist()
     label, top, size, n = (bins[c].to_numpy().astype(float) for c in ("label", "top", "size", "count"))
     top, size = top / 8, np.exp(size / 4)
-    odds = log_odds(*counts.sum(axis=0))
     if not n[label == 0].sum() or not n[label == 1].sum():
         share = n[label == 1].sum() / max(n.sum(), 1)
         return Model(odds, 1.0, 1.0, np.zeros(1), np.full(1, share))

@@ -181,7 +181,7 @@ def test_token_files_follow_the_training_order(spark, scratch_dir):
     corpus_pipeline.mix(spark, docs, "").write.parquet(f"{scratch_dir}/mixed")
     mixed = spark.read.parquet(f"{scratch_dir}/mixed")
     listed = [r.doc_id for r in corpus_pipeline.encode(spark, mixed, "").orderBy("start").collect()]
-    wanted = [r.doc_id for r in mixed.orderBy("position").collect()]
+    wanted = [r.doc_id for r in mixed.orderBy("training_position").collect()]
     # The sources' first documents share position 0.
     assert set(listed[:3]) == set(wanted[:3]) and listed[3:] == wanted[3:] and listed != sorted(listed)
 
