@@ -97,9 +97,9 @@ def hard_negatives(
                 ["id", "label", "n_dims", "planes"],
             )
 
-    held = rows.select("id", "label", "n_dims", "vector").mapInArrow(
+    held = saved(rows.select("id", "label", "n_dims", "vector").mapInArrow(
         pack, f"id {kinds['id']}, label {kinds['label']}, n_dims int, planes binary"
-    )
+    ), "planes")
     anchors = rows.where("asks").select("id", "label", "n_dims", "vector")
 
     def scored(own: pa.Table, asking: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
@@ -159,7 +159,7 @@ def hard_negatives(
         })
 
     found = meet(
-        anchors.join(near, "id"), held, ["n_dims"], negatives,
+        saved(anchors.join(near, "id"), "positives"), held, ["n_dims"], negatives,
         f"anchor_id {kinds['id']}, positive_id {kinds['id']}, negative_id {kinds['id']}, positive_score long, negative_score long",
     )
     rank = F.row_number().over(
