@@ -31,7 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusgraph.llm.batches import blocks, words_of
+from corpusgraph.llm.batches import blocks as text_blocks
+from corpusgraph.llm.batches import word_hashes, words_of
 from corpusgraph.llm.blocks import saved
 
 #: Labelled documents that a model is learned from, about.
@@ -44,10 +45,12 @@ FOLDS = 4
 PRIOR = 5.0
 #: Log-likelihood ratio against chance from which a form's log-odds count.
 EVIDENCE = 6.0
+#: Log-odds under which a form says more about a text's language or subject, and nothing is counted.
+LEAST_ODDS = 1.0
 #: Score that each word costs, so that a passage ends where toxic words do.
 STEP_COST = 0.005
 #: Surprise beyond which a document can't get more certain.
-SURE = 12.0
+SURE = 40.0
 
 
 class Passage(NamedTuple):
@@ -56,6 +59,8 @@ class Passage(NamedTuple):
     score: float
 
 
+#: Consecutive words by which copies of a labelled text are told.
+SHINGLE = 5
 #: Log-odds of whole words, then of each length of shortened forms; forms without evidence are left out.
 Odds = tuple[dict[str, float], ...]
 
@@ -78,6 +83,13 @@ class Model(NamedTuple):
         return np.interp(self.surprise(score, n_words), self.steps, self.shares)
 
 
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of text; Arrow's free memory goes back to the system after each, as workers live on between tasks."""
+    for block in text_blocks(batches):
+        yield block
+        pa.default_memory_pool().release_unused()
+
+
 def word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """First word of each text, the number of each word's form, and the forms."""
     first, words = words_of(pc.utf8_lower(pc.fill_null(texts, "")))
@@ -99,6 +111,37 @@ def labelled_texts(
     return docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "label")
 
 
+def least_shingles(texts: pa.Array) -> np.ndarray:
+    """The least hash of each text's runs of ``SHINGLE`` words, which copies with few changes mostly share."""
+    first, words = words_of(texts)
+    if not len(texts):
+        return np.zeros(0, np.int64)
+    own = np.concatenate([word_hashes(words), np.zeros(SHINGLE, np.uint64)])
+    hashes = np.zeros(len(words) + 1, np.uint64)
+    for n in range(SHINGLE):
+        hashes = (hashes ^ own[n : n + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    # Runs that begin near the end would reach into the next text, so short texts have one and others less.
+    last = np.maximum(first[1:] - SHINGLE + 1, first[:-1] + 1)
+    bounds = np.stack([first[:-1], last], axis=1).ravel()
+    least = np.minimum.reduceat(hashes, np.minimum(bounds, len(words)))[::2]
+    return np.where(np.diff(first) > 0, least, 0).astype(np.int64)
+
+
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """``(text, label)`` with one of each group of copies, so that what many copies share proves no more than one text.
+
+    A group with a toxic text counts as toxic.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield block.append_column("print", pa.array(least_shingles(block.column("text"))))
+
+    marked = labelled.mapInArrow(mark, "text string, label long, print long")
+    return marked.groupBy("print").agg(F.max(F.struct("label", "text")).alias("one")).select("one.text", "one.label")
+
+
 def count_forms(labelled: DataFrame) -> DataFrame:
     """``(letters, form, n0, n1, ...)``: documents that hold each form, by fold and label; 0 letters for whole words."""
     names = [f"n{k}" for k in range(2 * FOLDS)]
@@ -128,7 +171,7 @@ def _folds(block: pa.RecordBatch) -> np.ndarray:
 
 
 def log_odds(clean: Column, toxic: Column, share: float) -> Column:
-    """Log-odds of a form between toxic and clean text, 0 where chance may explain them.
+    """Log-odds of a form between toxic and clean text, 0 where they are small or chance may explain them.
 
     ``share`` is the toxic share of all sightings.
     """
@@ -136,7 +179,7 @@ def log_odds(clean: Column, toxic: Column, share: float) -> Column:
     evidence = toxic * F.log(F.greatest(toxic, F.lit(1)) / ((toxic + clean) * share)) + clean * F.log(
         F.greatest(clean, F.lit(1)) / ((toxic + clean) * (1 - share))
     )
-    return F.when((toxic + clean > 0) & (evidence >= EVIDENCE), odds).otherwise(0.0)
+    return F.when((toxic + clean > 0) & (evidence >= EVIDENCE) & (F.abs(odds) >= LEAST_ODDS), odds).otherwise(0.0)
 
 
 def learn_odds(counts: DataFrame) -> list[Odds]:
@@ -254,13 +297,13 @@ def passages_of(
 
 
 def fit(labelled: DataFrame) -> Model:
-    """Learn from all rows of ``(text, label)``; rows without a label of 0 or 1 are left out.
+    """Learn from all rows of ``(text, label)``; rows without a label of 0 or 1 are left out, and copies count once.
 
     Each fold of the documents is scored with the log-odds of the others to set the constants.
     Without documents of both classes every score is the share of toxic ones.
     """
     labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("long").alias("label"))
-    labelled = saved(labelled, "labelled")
+    labelled = saved(without_copies(labelled), "labelled")
     *parts, odds = learn_odds(saved(count_forms(labelled), "forms"))
     others = labelled.sparkSession.sparkContext.broadcast(parts)
 
@@ -299,16 +342,20 @@ def fit(labelled: DataFrame) -> Model:
 
 
 def rising_shares(at: np.ndarray, toxic: np.ndarray, all_: np.ndarray) -> dict[str, np.ndarray]:
-    """The share of toxic texts as a function that never falls: neighbours that would are pooled."""
-    pools: list[list[float]] = []  # toxic, all, sum of places
+    """The share of toxic texts as a function that never falls: neighbours that would are pooled.
+
+    A pool's share holds from its first place to its last; between pools it rises evenly.
+    """
+    pools: list[tuple[float, float, float, float]] = []  # toxic, all, first and last place
     order = np.argsort(at, kind="stable")
     for x, t, n in zip(at[order], toxic[order], all_[order], strict=True):
-        pools.append([t, n, x * n])
-        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    t, n, x = np.array(pools).T
-    return {"steps": x / n, "shares": t / n}
+        first = x
+        while pools and pools[-1][0] * n >= t * pools[-1][1]:
+            more, others, first, _ = pools.pop()
+            t, n = t + more, n + others
+        pools.append((t, n, first, x))
+    t, n, first, last = np.array(pools).T
+    return {"steps": np.stack([first, last], axis=1).ravel(), "shares": np.repeat(t / n, 2)}
 
 
 def score_toxicity(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from corpusgraph.llm.toxicity import labelled_texts
+from corpusgraph.llm.toxicity import labelled_texts, least_shingles, without_copies
 
 #: Columns that operators add or use themselves.
 CLASHING = ("turns", "target", "size", "position", "items", "n_hit", "n_words", "hash", "row", "kept", "score")
@@ -71,3 +72,15 @@ def test_labelled_texts_are_bounded(spark):
     assert len(every) == 2000 and every["text 1"] == every["text 2"] == 1 and every["text 4"] == 0
     some = labelled_texts(docs, labels, rows=500).collect()
     assert 400 < len(some) < 600 and all(every[r.text] == r.label for r in some)
+
+
+def test_copies_of_labelled_texts_count_once(spark):
+    pick = np.random.default_rng(4)
+    texts = [" ".join(f"w{x}" for x in pick.integers(0, 3000, 80)) for _ in range(30)]
+    rows = [(x, 0) for x in texts] + [(texts[3], 1)] * 50 + [(None, 0), ("", 0), ("two words", 0), ("two words", 1)]
+    kept = sorted(map(tuple, without_copies(spark.createDataFrame(rows, "text string, label long")).collect()), key=str)
+    # A null text and an empty one are one text.
+    assert len(kept) == 32 and (texts[3], 1) in kept and (texts[4], 0) in kept and ("two words", 1) in kept
+    near = [x + " one more" for x in texts]
+    same = least_shingles(pa.array(texts)) == least_shingles(pa.array(near))
+    assert same.mean() > 0.8 and len(set(least_shingles(pa.array([*texts, None, "", "a", "b"])).tolist())) == 33
