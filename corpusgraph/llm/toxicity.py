@@ -121,11 +121,12 @@ def least_shingles(texts: pa.Array) -> np.ndarray:
     for n in range(SHINGLE):
         hashes = (hashes ^ own[n : n + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
-    # Runs that begin near the end would reach into the next text, so short texts have one and others less.
-    last = np.maximum(first[1:] - SHINGLE + 1, first[:-1] + 1)
-    bounds = np.stack([first[:-1], last], axis=1).ravel()
+    # Only runs inside the text count; a shorter text goes by all its words.
+    size = np.diff(first)
+    bounds = np.stack([first[:-1], np.maximum(first[1:] - SHINGLE + 1, first[:-1])], axis=1).ravel()
     least = np.minimum.reduceat(hashes, np.minimum(bounds, len(words)))[::2]
-    return np.where(np.diff(first) > 0, least, 0).astype(np.int64)
+    whole = np.add.reduceat(own, first[:-1])
+    return np.where(size >= SHINGLE, least, np.where(size > 0, whole, 0)).astype(np.int64)
 
 
 def without_copies(labelled: DataFrame) -> DataFrame:
