@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from corpusgraph.operators import books as bops
+from corpusgraph.operators import components as comp
 from corpusgraph.operators import linkfarm as lf
+from corpusgraph.operators import mentions as ment
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.operators import summary as summ
 from corpusgraph.operators import tfidf as tfm
@@ -208,6 +210,38 @@ def link_bomb_job(
     return titled.select("page_id", "title", "rank")
 
 
+def link_bow_tie_job(link_lines: DataFrame, out: str) -> DataFrame:
+    """Write each page's strongly connected component and region to ``out/regions``.
+
+    Unusable link lines go to ``out/quarantine``. Returns ``(page_id, component, region)``.
+    """
+    out = out.rstrip("/")
+    quarantined_links(link_lines).write.parquet(f"{out}/quarantine")
+    load_links(link_lines).distinct().write.parquet(f"{out}/links")
+    comp.bow_tie(link_lines.sparkSession.read.parquet(f"{out}/links")).write.parquet(f"{out}/regions")
+    return link_lines.sparkSession.read.parquet(f"{out}/regions")
+
+
+def title_mentions_job(article_lines: DataFrame, page_titles: DataFrame, out: str) -> DataFrame:
+    """Write which page titles each document mentions to ``out/mentions``.
+
+    Invalid article lines go to ``out/quarantine``. Returns ``(doc_id, page_id, title, mentions)``.
+    """
+    out = out.rstrip("/")
+    quarantined_articles(article_lines).write.parquet(f"{out}/quarantine")
+    ment.title_mentions(load_articles(article_lines), load_titles(page_titles)).write.parquet(f"{out}/mentions")
+    return article_lines.sparkSession.read.parquet(f"{out}/mentions")
+
+
+def link_bow_tie_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return link_bow_tie_job(read_table(spark, data_dir, "link_lines"), run_folder(spark, "link-bow-tie"))
+
+
+def title_mentions_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, titles = (read_table(spark, data_dir, name) for name in ("article_lines", "page_titles"))
+    return title_mentions_job(lines, titles, run_folder(spark, "title-mentions"))
+
+
 def ngram_profiles_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-gram profile job over ``books``, writing below a fresh run folder."""
     return ngram_profiles_job(read_table(spark, data_dir, "books"), run_folder(spark, "ngram-profiles"))
