@@ -19,7 +19,7 @@ Execution plan, built once and reused by every round:
 * sources with a very large fan-out (one crawler page may hold a third of all
   links) are kept apart: their edges stay spread over all partitions and meet a
   broadcast of just those sources' ranks. A source is split off when it has more
-  than a quarter of a partition's even share of edges, so there are at most
+  than a quarter of a partition's even share of edges (and a million at least), so there are at most
   ``4 * partitions`` of them, a proven bound for broadcasting;
 * lineage is cut every few rounds with a reliable checkpoint, or by writing the
   vector to a state folder from which a stopped run resumes.
@@ -43,6 +43,8 @@ from corpusgraph.functions.order import rounded_desc
 from corpusgraph.session import checkpoint_root, run_folder, shuffle_partitions
 
 RANK_PLACES = 14
+#: Links that a task reads in about a second: sources with fewer never need to be split off.
+MIN_SPLIT_FANOUT = 1_000_000
 
 
 @dataclass
@@ -101,7 +103,7 @@ def source_counts(edges: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def prepare_graph(
     edges: DataFrame,
     keys: list[str] | None = None,
-    min_split_fanout: int = 1,
+    min_split_fanout: int = MIN_SPLIT_FANOUT,
     partitions: int | None = None,
 ) -> PreparedGraph:
     """Collapse, weight, split and partition the edges once for all rounds."""
@@ -200,28 +202,33 @@ class RoundState:
     Without a folder a vector is persisted, checkpointed to the session's
     checkpoint directory (computed once, then written from the cache) and
     released. With a state folder, the vector of every saved round is written to a
-    folder of its own, and only then is its path appended to ``<folder>/done``; a
-    restarted run picks up the newest round listed there.
+    folder of its own, and only then is its path appended to ``<folder>/rounds``. A new
+    run goes on where one with fewer rounds stopped; finished runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str | None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/") if state_dir else None
+        self.run = uuid.uuid4().hex
         if self.state_dir is None:
             checkpoint_root(spark)
 
     def latest(self, rounds: int) -> tuple[int, DataFrame | None]:
-        """The newest saved round up to ``rounds`` with its vector; 0 when there is none."""
+        """The last round of a run that stopped before ``rounds``, with its vector; 0 when there is none."""
         if self.state_dir is None:
             return 0, None
         try:
-            done = self.spark.read.parquet(f"{self.state_dir}/done")
+            done = self.spark.read.parquet(f"{self.state_dir}/rounds")
         except Exception as exc:  # no round saved yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return 0, None
             raise
-        row = done.where(F.col("round") <= rounds).agg(F.max(F.struct("round", "path"))).first()[0]
-        return (row["round"], self.spark.read.parquet(row["path"])) if row else (0, None)
+        last = done.groupBy("run").agg(F.max(F.struct("round", "path")).alias("last")).select("last.*", "run")
+        row = last.where(F.col("round") < rounds).orderBy(F.desc("round"), "run").first()
+        if row is None:
+            return 0, None
+        self.run = row["run"]
+        return row["round"], self.spark.read.parquet(row["path"])
 
     def save(self, ranks: DataFrame, round_no: int) -> DataFrame:
         if self.state_dir is None:
@@ -231,8 +238,10 @@ class RoundState:
             return saved
         path = f"{self.state_dir}/round-{round_no}-{uuid.uuid4().hex}"
         ranks.write.parquet(path)
-        listed = self.spark.range(1).select(F.lit(round_no).alias("round"), F.lit(path).alias("path"))
-        listed.write.mode("append").parquet(f"{self.state_dir}/done")
+        listed = self.spark.range(1).select(
+            F.lit(self.run).alias("run"), F.lit(round_no).alias("round"), F.lit(path).alias("path")
+        )
+        listed.write.mode("append").parquet(f"{self.state_dir}/rounds")
         return self.spark.read.parquet(path)
 
 
@@ -279,7 +288,7 @@ def pagerank(
     beta: float = 1.0,
     checkpoint_every: int = 5,
     state_dir: str | None = None,
-    min_split_fanout: int = 1,
+    min_split_fanout: int = MIN_SPLIT_FANOUT,
 ) -> DataFrame:
     """Ranks ``(page_id, rank)`` after exactly ``rounds`` rounds over ``(src, dst)`` edges.
 

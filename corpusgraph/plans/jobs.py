@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from corpusgraph.operators import books as bops
 from corpusgraph.operators import components as comp
@@ -29,31 +28,10 @@ from corpusgraph.sources.links import load_links, quarantined_links
 from corpusgraph.sources.tables import read_table
 from corpusgraph.sources.titles import load_titles
 
-PROFILE_SCHEMA = StructType(
-    [
-        StructField("ngram", StringType()),
-        StructField("attribute", StringType()),
-        StructField("occurrences", LongType()),
-        StructField("volumes", LongType()),
-    ]
-)
-
 # Text folders of the TF-IDF job and the value that each holds.
 TERM_FOLDERS = {"counts": "freq", "tf": "tf", "weights": "tfidf"}
 
 
-def _read_profile(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.schema(PROFILE_SCHEMA)
-        .option("sep", "\t")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "\u0001")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-
-
 def ngram_profiles_job(raw_books: DataFrame, out: str) -> DataFrame:
     """Write profiles A1, A2, B1 and B2 to ``out/<name>``; quarantine books without marker.
 
@@ -73,7 +51,7 @@ def ngram_profiles_job(raw_books: DataFrame, out: str) -> DataFrame:
     finally:
         profiles.unpersist()
     written = [
-        _read_profile(spark, f"{out}/{name}").select(F.lit(name).alias("profile"), "*")
+        sinks.read_profile(spark, f"{out}/{name}").select(F.lit(name).alias("profile"), "*")
         for name in ("A1", "A2", "B1", "B2")
     ]
     result = written[0]
@@ -160,9 +138,16 @@ def pagerank_top_job(
     top = pr.top_ranks(ranks, k)
     titled = top.join(load_titles(page_titles), "page_id").select(
         "page_id", "title", "rank", F.col("place").cast("int").alias("place")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sinks.write_ranking(titled, f"{out}/ranking")
-    return titled
+    )
+    return _with_text(titled, out)
+
+
+def _with_text(best: DataFrame, out: str) -> DataFrame:
+    """Save a bounded ranking to ``out/table`` and as one text file to ``out/ranking``; returns the table."""
+    best.write.mode("overwrite").parquet(f"{out}/table")
+    best = best.sparkSession.read.parquet(f"{out}/table")
+    sinks.write_ranking(best, f"{out}/ranking")
+    return best
 
 
 def full_ranking_job(link_lines: DataFrame, page_titles: DataFrame, out: str, rounds: int = 25) -> DataFrame:
@@ -199,15 +184,10 @@ def link_bomb_job(
     titles = load_titles(page_titles)
     edges = load_links(link_lines)
     farm = lf.build_farm(titles, edges, keyword, target, factor)
-    ranks = pr.pagerank(farm.links, rounds=rounds, beta=1.0, state_dir=f"{out}/state")
+    ranks = pr.pagerank(farm.links, rounds=rounds, beta=1.0)
     top = pr.top_ranks(ranks, k)
-    titled = (
-        top.join(farm.pages.select("page_id", "title"), "page_id")
-        .select("page_id", "title", "rank", "place")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sinks.write_ranking(titled, f"{out}/ranking")
-    return titled.select("page_id", "title", "rank")
+    titled = top.join(farm.pages.select("page_id", "title"), "page_id").select("page_id", "title", "rank", "place")
+    return _with_text(titled, out).select("page_id", "title", "rank")
 
 
 def link_bow_tie_job(link_lines: DataFrame, out: str) -> DataFrame:

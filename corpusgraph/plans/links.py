@@ -43,7 +43,9 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = _inputs.edges(spark, data_dir)
     graph = pr.prepare_graph(edges)
-    return pr.rank_step(graph, pr.initial_ranks(edges))
+    ranks = pr.RoundState(spark, None).save(pr.rank_step(graph, pr.initial_ranks(edges)), 1)
+    graph.release()
+    return ranks
 
 
 def pagerank_ideal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +78,10 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that leave keyword pages, the target aside where there is one."""
     titles = _inputs.titles(spark, data_dir)
-    target = lf.find_target(titles)
-    return lf.topic_subgraph(_inputs.edges(spark, data_dir), lf.topic_pages(titles, lf.KEYWORD, target))
+    topic = lf.title_search(titles).join(lf.title_lookup(titles).select("page_id"), "page_id", "left_anti")
+    return lf.topic_subgraph(_inputs.edges(spark, data_dir), topic)
 
 
 def farm_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def _parts() -> tuple[Column, Column, Column]:
     return at, head, rest
 
 
+def line_source() -> Column:
+    """The source page of a line, null when the line is unusable."""
+    at, head, _ = _parts()
+    return F.when((at > 0) & head.rlike(r"\A[0-9]+\z"), head.try_cast("bigint"))
+
+
+def line_destinations() -> Column:
+    """All destinations of a line in an array, repeats kept."""
+    tokens = F.filter(F.split(_parts()[2], " +", -1), lambda token: token.rlike(r"\A[0-9]+\z"))
+    return F.array_compact(F.transform(tokens, lambda token: token.try_cast("bigint")))
+
+
 def parsed_link_lines(link_lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every distinct line with ``src`` (null when unusable), the text after ``: `` and
     ``has_dst``, whether that text holds at least one digit-only token."""
@@ -39,11 +51,10 @@ def parsed_link_lines(link_lines: DataFrame, extra: list[str] | None = None) ->
     # Copies of a line are equal in every column, so a distinct over the selected
     # columns keeps one of each; it plans as a hash aggregate on all of them.
     lines = link_lines.select(*_LINE_KEY, "value", *extra).distinct()
-    at, head, rest = _parts()
-    src = F.when((at > 0) & head.rlike(r"\A[0-9]+\z"), head.try_cast("bigint"))
+    rest = _parts()[2]
     has_dst = rest.rlike(r"(\A| )[0-9]+( |\z)")
     return lines.select(
-        *_LINE_KEY, "value", *extra, src.alias("src"), rest.alias("rest"), has_dst.alias("has_dst")
+        *_LINE_KEY, "value", *extra, line_source().alias("src"), rest.alias("rest"), has_dst.alias("has_dst")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 TERM_VALUE_TYPES = {"freq": LongType(), "tf": DoubleType(), "tfidf": DoubleType()}
 
@@ -20,8 +20,9 @@ def _text(col: str) -> Column:
 
 
 def write_tsv(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
-    """Write ``columns`` as unquoted tab-separated lines, sorted by ``order``."""
-    line = F.concat_ws("\t", *[_text(c) for c in columns]).alias("value")
+    """Write ``columns`` as unquoted tab-separated lines, sorted by ``order``; tabs and line ends in texts are escaped."""
+    fields = [_escaped(F.col(c)) if df.schema[c].dataType == StringType() else _text(c) for c in columns]
+    line = F.concat_ws("\t", *fields).alias("value")
     df.orderBy(*order).select(line).write.mode("overwrite").text(path)
 
 
@@ -72,6 +73,15 @@ def write_profile(profile: DataFrame, path: str, attribute: str) -> None:
     write_tsv(profile, path, ["ngram", attribute, "occurrences", "volumes"], ["ngram", attribute])
 
 
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved profile back as ``(ngram, attribute, occurrences, volumes)``, every text as it was."""
+    fields = F.split("value", "\t", -1)
+    return spark.read.text(path).select(
+        _unescaped(fields[0]).alias("ngram"), _unescaped(fields[1]).alias("attribute"),
+        fields[2].cast("long").alias("occurrences"), fields[3].cast("long").alias("volumes"),
+    )
+
+
 def write_ranking(ranked: DataFrame, path: str) -> None:
     """Write one text file of ``(page_id,title,rank)`` lines, best first.
 

@@ -25,6 +25,7 @@ from corpusgraph.functions.text import ARTICLE_DELIMITER, article_tokens
 from corpusgraph.operators.books import weighted_grams
 from corpusgraph.operators.incremental import VersionedStore
 from corpusgraph.sources.books import load_books
+from corpusgraph.sources.links import line_destinations, line_source
 
 
 def _reader(spark: SparkSession, schema: StructType, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -134,13 +135,9 @@ def link_degrees_stream(
     to ``<work_dir>/quarantine``.
     """
     lines = _reader(spark, schema, source_dir, files_per_batch).dropDuplicates(["source_file", "line_no"])
-    value = F.col("value")
-    at = F.instr(value, ": ")
-    head = F.expr("substr(value, 1, instr(value, ': ') - 1)")
-    rest = F.expr("substr(value, instr(value, ': ') + 2)")
-    src = F.when((at > 0) & head.rlike(r"^[0-9]+$"), head.try_cast("bigint"))
-    n_edges = F.size(F.regexp_extract_all(rest, F.lit(r"(?<=^| )[0-9]+(?= |$)"), F.lit(0)))
-    parsed = lines.select("source_file", "line_no", "value", src.alias("src"), n_edges.alias("n"))
+    parsed = lines.select(
+        "source_file", "line_no", "value", line_source().alias("src"), F.size(line_destinations()).alias("n")
+    )
     usable = F.col("src").isNotNull() & (F.col("n") > 0)
     bad = parsed.where(~usable).select("source_file", "line_no", "value")
     totals = parsed.where(usable).groupBy("src").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusgraph.operators import graph as g
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.plans import jobs, links
-from corpusgraph.sources.links import load_links
+from corpusgraph.sources.links import line_destinations, line_source, load_links
 
 
 def test_places_have_no_gaps_over_many_partitions(spark):
@@ -67,3 +67,38 @@ def test_full_ranking_text_follows_the_table(spark, data_dir, scratch_dir):
 def test_rank_mass_has_a_row_for_every_round(spark, data_dir):
     rows = links.rank_mass_by_round(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert len(rows) == 50 and len({(r.variant, r.round) for r in rows}) == 50
+
+
+def test_attributes_with_tabs_come_back_from_profiles(spark, scratch_dir):
+    raw = "Author: A\tB \\t\nRelease Date: about\t1999\n*** BEGIN ***\nfox fox\n"
+    books = spark.createDataFrame([("p", None, raw)], "path string, modified_at timestamp, raw string")
+    rows = jobs.ngram_profiles_job(books, f"{scratch_dir}/out").collect()
+    years = {r.attribute for r in rows if r.profile == "A1"}
+    fox = [r for r in rows if r.profile == "A1" and r.ngram == "fox"]
+    assert len(years) == 1 and fox[0].occurrences == 2 and fox[0].volumes == 1
+    assert all("\\s" not in r.attribute and r.occurrences for r in rows)
+
+
+def test_degrees_of_lines_equal_their_links(spark):
+    """Made-up dirty lines: a carriage return, a number beyond 64 bits, double spaces and no links."""
+    values = ["1: 2 3\r", "2: 3  4 x5", "3: 99999999999999999999 1", "4: ", "x: 1", "5", "6: 6 6"]
+    lines = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "source_file string, line_no long, value string")
+    edges = [tuple(r) for r in load_links(lines).collect()]
+    counted = lines.select(line_source().alias("src"), F.size(line_destinations()).alias("n")).where("src is not null and n > 0")
+    assert {r.src: r.n for r in counted.collect()} == {s: sum(a == s for a, _ in edges) for s, _ in edges}
+
+
+def test_topic_links_without_a_target_page(spark, scratch_dir):
+    lines = [("a", 1, "1: 2"), ("a", 2, "2: 1"), ("a", 3, "3: 3")]
+    spark.createDataFrame(lines, "source_file string, line_no long, value string").write.parquet(f"{scratch_dir}/link_lines.parquet")
+    titles = [(1, "Wind_SURFING"), (2, "Other"), (3, "surfing")]
+    spark.createDataFrame(titles, "line_no long, title string").write.parquet(f"{scratch_dir}/page_titles.parquet")
+    assert sorted(map(tuple, links.topic_subgraph(spark, scratch_dir).collect())) == [(1, 2), (3, 3)]
+
+
+def test_finished_runs_are_not_reused(spark, scratch_dir):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1)], "src long, dst long")
+    for _ in range(2):
+        pr.pagerank(edges, rounds=6, state_dir=scratch_dir)
+    done = spark.read.parquet(*glob.glob(f"{scratch_dir}/*/rounds"))
+    assert done.groupBy("run").agg(F.max("round").alias("last")).where("last = 6").count() == 2
