@@ -14,7 +14,10 @@ BLOCK_BYTES = 8 << 20
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of the batches holding about ``BLOCK_BYTES`` of text each, in order."""
+    """Slices of the batches holding about ``BLOCK_BYTES`` of text each, in order.
+
+    After each, Arrow's free memory goes back to the system: Python workers live on between tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
@@ -24,6 +27,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+            pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
