@@ -28,7 +28,7 @@ SETTLED = re.compile("[\t\n\r -~ -ɏ]*")
 LOOSE_SPACE = r" ([\s\x1c-\x1f\x{85}\p{Z}]|$)"
 #: Distinct pre-tokens a Python worker remembers. Frequent ones come early, so later ones
 #: beyond this number are encoded each time they appear in a block.
-KEPT = 1_000_000
+KEPT = 300_000
 
 
 def byte_letters() -> list[str]:
