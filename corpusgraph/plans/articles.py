@@ -98,9 +98,10 @@ def near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from corpusgraph.operators.similarity import similar_articles as similar
+    """The five most similar other documents of each, by cosine of their TF-IDF vectors."""
+    from corpusgraph.operators.nearest import most_similar
 
-    return similar(tfidf_weights(spark, data_dir))
+    return most_similar(tfidf_weights(spark, data_dir), run_folder(spark, "similar"))
 
 
 REFRESH_SPLIT = "2026-02-15 00:00:00"
