@@ -1,6 +1,8 @@
 """Incremental maintenance of stored tables: term statistics and latest article versions.
 
-Stored tables live in a folder as numbered versions. A version is written under
+Both keep their tables in buckets (:mod:`corpusgraph.operators.buckets`), so an update
+costs what it touches. :class:`VersionedStore` serves streams, whose tables live in a
+folder as numbered versions. A version is written under
 ``<folder>/v=<n>/<table>`` and only then marked done under
 ``<folder>/done/v=<n>``; readers use the newest marked version, so a stopped
 update leaves the previous version in force and can simply be run again.
@@ -9,10 +11,11 @@ update leaves the previous version in force and can simply be run again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusgraph.operators import tfidf as tfm
+from corpusgraph.operators.buckets import BucketedTables
 
 
 class VersionedStore:
@@ -58,99 +61,107 @@ class VersionedStore:
         )
 
 
-def store_term_state(store: VersionedStore, articles: DataFrame) -> int:
-    """Store counts, document frequencies, documents and N of a first batch; returns the version."""
-    counts = tfm.term_counts(articles)
-    docs = articles.select("doc_id").distinct()
-    df = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
-    return _write_term_state(store, counts, df, docs)
+def term_state(spark: SparkSession, folder: str, buckets: int = 64) -> BucketedTables:
+    """The stored term statistics in ``folder``: term frequencies, documents, document frequencies."""
+    return BucketedTables(spark, folder, {"counts": "doc_id", "docs": "doc_id", "doc_freq": "term"}, buckets)
 
 
-def _write_term_state(store: VersionedStore, counts: DataFrame, doc_freq: DataFrame, docs: DataFrame) -> int:
-    """Write the statistics, then the weights computed from the written copies, then mark the version."""
-    version = store.latest() + 1
-    store.save({"counts": counts, "doc_freq": doc_freq, "docs": docs}, version)
-    store.write({"weights": _weights(store, version)}, version)
-    return version
-
+def merge_term_increment(state: BucketedTables, increment: DataFrame, batch: str) -> int:
+    """Merge article lines into the stored statistics, also as the first lines of all.
 
-def merge_term_increment(store: VersionedStore, increment: DataFrame) -> int:
-    """Upsert an increment of article lines into the stored counts.
-
-    Lines of known documents are pooled into them, new documents are added. Only the
-    touched documents are re-aggregated; document frequencies change by the
-    difference between the touched documents' term sets after and before.
+    Lines of known documents are pooled into them, new documents are added. Only buckets
+    with touched documents, and with terms whose document frequency changes, are read and
+    rewritten. ``batch`` names the increment: merging a name again changes nothing.
+    Returns the number of the newest update.
     """
-    old_counts = store.read("counts")
-    old_df = store.read("doc_freq")
-    old_docs = store.read("docs")
-    inc_counts = tfm.term_counts(increment)
+    if state.applied(batch):
+        return state.latest()
     touched = increment.select("doc_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    before = old_counts.join(touched, "doc_id", "left_semi")
-    untouched = old_counts.join(touched, "doc_id", "left_anti")
-    after = before.unionByName(inc_counts).groupBy("doc_id", "term").agg(F.sum("freq").cast("long").alias("freq"))
-    delta = (
-        after.groupBy("term").agg(F.count("*").alias("plus"))
-        .join(before.groupBy("term").agg(F.count("*").alias("minus")), "term", "full_outer")
-        .select("term", (F.coalesce("plus", F.lit(0)) - F.coalesce("minus", F.lit(0))).alias("d"))
-    )
-    new_df = (
-        old_df.join(delta, "term", "full_outer")
-        .select("term", (F.coalesce("doc_freq", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("doc_freq"))
-        .where(F.col("doc_freq") > 0)
-    )
-    new_docs = old_docs.unionByName(touched).distinct()
-    version = _write_term_state(store, untouched.unionByName(after), new_df, new_docs)
-    touched.unpersist()
+    doc_buckets = state.touched("docs", touched)
+    if not doc_buckets:
+        touched.unpersist()
+        return state.latest()
+    arrived = tfm.term_counts(increment).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = state.read("counts", doc_buckets)
+    if stored is None:
+        stored = tfm.term_frequency(arrived).limit(0)
+    before = stored.join(touched, "doc_id", "left_semi").select("doc_id", "term", "freq")
+    pooled = before.unionByName(arrived).groupBy("doc_id", "term").agg(F.sum("freq").alias("freq"))
+    counts = stored.join(touched, "doc_id", "left_anti").unionByName(tfm.term_frequency(pooled))
+
+    docs = state.read("docs", doc_buckets)
+    docs = touched if docs is None else docs.unionByName(touched).distinct()
+
+    # Pooling only ever adds terms to a document.
+    added = arrived.join(before, ["doc_id", "term"], "left_anti").groupBy("term").agg(F.count("*").alias("doc_freq"))
+    added = added.persist(StorageLevel.MEMORY_AND_DISK)
+    term_buckets = state.touched("doc_freq", added)
+    doc_freq = state.read("doc_freq", term_buckets)
+    doc_freq = added if doc_freq is None else doc_freq.unionByName(added)
+    doc_freq = doc_freq.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
+
+    # Documents without terms leave no counts, and so may whole buckets.
+    count_buckets = state.touched("counts", counts)
+    tables = {
+        "counts": (counts, count_buckets),
+        "docs": (docs, doc_buckets),
+        "doc_freq": (doc_freq, term_buckets),
+    }
+    version = state.write({name: part for name, part in tables.items() if part[1]}, batch)
+    for frame in (touched, arrived, added):
+        frame.unpersist()
     return version
 
 
-def weights_from_state(store: VersionedStore) -> DataFrame:
-    """``(doc_id, term, freq, tfidf)`` as stored with the newest state."""
-    return store.read("weights")
-
+def weights_from_state(state: BucketedTables) -> DataFrame:
+    """``(doc_id, term, freq, tfidf)`` from the stored statistics.
 
-def _weights(store: VersionedStore, version: int) -> DataFrame:
-    # A new document changes N and with it every weight, so the whole table is written.
-    counts = store.read("counts", version)
-    n = store.read("docs", version).agg(F.count("*").cast("double")).scalar()
-    idf = store.read("doc_freq", version).select("term", F.log10(n / F.col("doc_freq")).alias("idf"))
-    tf = tfm.term_frequency(counts)
-    return tf.join(idf, "term").select("doc_id", "term", "freq", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    A new document changes N and with it every weight, so weights are computed when read.
+    """
+    n = state.read("docs").agg(F.count("*").cast("double")).scalar()
+    idf = state.read("doc_freq").select("term", F.log10(n / F.col("doc_freq")).alias("idf"))
+    weight = (F.col("tf") * F.col("idf")).alias("tfidf")
+    return state.read("counts").join(idf, "term").select("doc_id", "term", "freq", weight)
 
 
-LATEST_ORDER = ["edited_at", "arrived_at", "source_file", "line_no"]
+def _age(row: str = "") -> Column:
+    """Orders versions of an article; a null edit time is older than any time."""
+    edited = F.col(f"{row}edited_at")
+    return F.struct(edited.isNotNull(), edited, *[F.col(f"{row}{c}") for c in ("arrived_at", "source_file", "line_no")])
 
 
 def _latest_per_doc(versions: DataFrame) -> DataFrame:
-    # Null edit times are older than any time: ascending order puts nulls first,
-    # so the maximum struct is the latest version.
-    key = F.struct(
-        F.col("edited_at").isNotNull().alias("has_edit"), *[F.col(c) for c in LATEST_ORDER]
-    )
-    w = Window.partitionBy("doc_id").orderBy(key.desc())
+    w = Window.partitionBy("doc_id").orderBy(_age().desc())
     return versions.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1).drop("r")
 
 
 SNAPSHOT_COLUMNS = ["doc_id", "title", "text", "edited_at", "arrived_at", "source_file", "line_no"]
 
 
-def upsert_latest_articles(store: VersionedStore, batch: DataFrame) -> int:
+def article_snapshot(spark: SparkSession, folder: str, buckets: int = 64) -> BucketedTables:
+    """The stored latest version of every article in ``folder``."""
+    return BucketedTables(spark, folder, {"snapshot": "doc_id"}, buckets)
+
+
+def upsert_latest_articles(store: BucketedTables, batch: DataFrame) -> int:
     """Upsert a batch of valid article lines into the snapshot keyed by ``doc_id``.
 
-    The newer of the stored and the incoming version wins per document, so applying
-    batches in any order, or the same batch twice, gives the same table. Documents
-    the batch does not touch are carried over unchanged.
+    The newer of the stored and the incoming version wins per document, so batches may be
+    applied in any order. Only buckets in which a document changes are rewritten; a batch
+    applied again changes none. Returns the number of the newest update.
     """
-    incoming = _latest_per_doc(batch.select(*SNAPSHOT_COLUMNS))
-    current = store.latest()
-    if current == 0:
-        merged = incoming
-    else:
-        old = store.read("snapshot", current)
-        touched_old = old.join(incoming.select("doc_id"), "doc_id", "left_semi")
-        kept = old.join(incoming.select("doc_id"), "doc_id", "left_anti")
-        merged = kept.unionByName(_latest_per_doc(touched_old.unionByName(incoming)))
-    version = current + 1
-    store.write({"snapshot": merged}, version)
+    incoming = _latest_per_doc(batch.select(*SNAPSHOT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    newer = incoming
+    stored = store.read("snapshot", store.touched("snapshot", incoming))
+    if stored is not None:
+        known = stored.select("doc_id", _age().alias("stored_age"))
+        age = F.col("stored_age")
+        newer = incoming.join(known, "doc_id", "left").where(age.isNull() | (_age() > age)).drop("stored_age")
+    buckets = store.touched("snapshot", newer)
+    version = store.latest()
+    if buckets:
+        kept = store.read("snapshot", buckets)
+        merged = newer if kept is None else kept.join(newer.select("doc_id"), "doc_id", "left_anti").unionByName(newer)
+        version = store.write({"snapshot": (merged, buckets)})
+    incoming.unpersist()
     return version

@@ -6,12 +6,15 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corpusgraph.operators import incremental
 from corpusgraph.operators import summary as summ
 from corpusgraph.operators import tfidf as tf
 from corpusgraph.plans import _inputs
 from corpusgraph.session import run_folder
 from corpusgraph.sources.articles import article_line_counts, quarantined_articles
+from corpusgraph.sources.articles import load_articles as parse_articles
 from corpusgraph.sources.tables import read_table
 
 
@@ -108,48 +111,33 @@ REFRESH_SPLIT = "2026-02-15 00:00:00"
 
 
 def incremental_tfidf_refresh(spark: SparkSession, data_dir: str, split_at: str = REFRESH_SPLIT) -> DataFrame:
-    """Store term state for lines that arrived before ``split_at`` (UTC), merge the rest.
+    """Store term statistics of lines that arrived before ``split_at`` (UTC), merge the rest.
 
     The result equals a TF-IDF run over the whole table; only the documents touched
     by the later lines are re-counted.
     """
-    from pyspark.sql import functions as F
-
-    from corpusgraph.operators.incremental import (
-        VersionedStore,
-        merge_term_increment,
-        store_term_state,
-        weights_from_state,
-    )
-    from corpusgraph.session import run_folder
-
     lines = read_table(spark, data_dir, "article_lines")
     cut = F.to_timestamp(F.lit(split_at))
-    store = VersionedStore(spark, run_folder(spark, "tfidf-state"))
+    state = incremental.term_state(spark, run_folder(spark, "tfidf-state"))
     # Copies of a line are equal in every column, so both halves see whole lines.
-    from corpusgraph.sources.articles import load_articles as parse
+    incremental.merge_term_increment(state, parse_articles(lines.where(F.col("arrived_at") < cut)), "before")
+    incremental.merge_term_increment(state, parse_articles(lines.where(F.col("arrived_at") >= cut)), "after")
+    return incremental.weights_from_state(state)
 
-    store_term_state(store, parse(lines.where(F.col("arrived_at") < cut)))
-    merge_term_increment(store, parse(lines.where(F.col("arrived_at") >= cut)))
-    return weights_from_state(store)
+
+WEEK_SECONDS = 7 * 24 * 3600
 
 
 def article_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every article, upserted batch by batch (one batch per arrival week)."""
-    from pyspark.sql import functions as F
-
-    from corpusgraph.operators.incremental import VersionedStore, upsert_latest_articles
-    from corpusgraph.session import run_folder
-
-    valid = _inputs.articles(spark, data_dir, extra=["arrived_at", "edited_at"]).withColumn(
-        "batch", F.date_trunc("week", "arrived_at")
-    )
-    store = VersionedStore(spark, run_folder(spark, "article-snapshot"))
-    weeks = [r[0] for r in valid.select("batch").distinct().orderBy("batch").collect()]
-    for week in weeks:
-        upsert_latest_articles(store, valid.where(F.col("batch") == F.lit(week)).drop("batch"))
-    snap = store.read("snapshot")
-    return snap.select("doc_id", "title", "text", "edited_at", "source_file", "line_no")
+    """Latest version of every article, upserted batch by batch (one batch per week of arrival)."""
+    lines = read_table(spark, data_dir, "article_lines")
+    store = incremental.article_snapshot(spark, run_folder(spark, "article-snapshot"))
+    week = F.floor(F.unix_seconds("arrived_at") / WEEK_SECONDS)
+    for (w,) in lines.select(week.alias("week")).distinct().orderBy("week").collect():
+        start, end = (F.timestamp_seconds(F.lit(x * WEEK_SECONDS)) for x in (w, w + 1))
+        arrived = lines.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+        incremental.upsert_latest_articles(store, parse_articles(arrived, extra=["arrived_at", "edited_at"]))
+    return store.read("snapshot").select("doc_id", "title", "text", "edited_at", "source_file", "line_no")
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
