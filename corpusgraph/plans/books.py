@@ -157,3 +157,11 @@ def book_year_estimate_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = spark.read.parquet(f"{folder}/estimates")
     models.year_errors(parsed, estimates).write.parquet(f"{folder}/errors")
     return estimates
+
+
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of release years in which a word was used far more than over the whole collection."""
+    from corpusgraph.operators.bursts import word_bursts as bursts
+    from corpusgraph.sources.books import load_books as parse
+
+    return bursts(parse(read_table(spark, data_dir, "period_books")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusgraph.operators import books as bops
 from corpusgraph.operators import components as comp
+from corpusgraph.operators import history as hist
 from corpusgraph.operators import linkfarm as lf
 from corpusgraph.operators import mentions as ment
 from corpusgraph.operators import pagerank as pr
@@ -202,6 +203,18 @@ def link_bow_tie_job(link_lines: DataFrame, out: str) -> DataFrame:
     return link_lines.sparkSession.read.parquet(f"{out}/regions")
 
 
+def link_history_job(link_lines: DataFrame, out: str) -> DataFrame:
+    """Write how long every link stood, crawl by crawl, to ``out/history``.
+
+    Lines without a source or a crawl time go to ``out/quarantine``. Returns
+    ``(src, dst, first_seen, gone_at, crawls)``.
+    """
+    out = out.rstrip("/")
+    hist.uncrawled_lines(link_lines).write.parquet(f"{out}/quarantine")
+    hist.link_history(link_lines).write.parquet(f"{out}/history")
+    return link_lines.sparkSession.read.parquet(f"{out}/history")
+
+
 def title_mentions_job(article_lines: DataFrame, page_titles: DataFrame, out: str) -> DataFrame:
     """Write which page titles each document mentions to ``out/mentions``.
 
@@ -217,6 +230,10 @@ def link_bow_tie_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_bow_tie_job(read_table(spark, data_dir, "link_lines"), run_folder(spark, "link-bow-tie"))
 
 
+def link_history_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return link_history_job(read_table(spark, data_dir, "link_lines"), run_folder(spark, "link-history"))
+
+
 def title_mentions_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, titles = (read_table(spark, data_dir, name) for name in ("article_lines", "page_titles"))
     return title_mentions_job(lines, titles, run_folder(spark, "title-mentions"))
