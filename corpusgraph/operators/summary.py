@@ -118,3 +118,33 @@ def top_sentences(scores: DataFrame, k: int = 5, sentences: DataFrame | None = N
     # The window runs over at most k rows left by the limit.
     placed = best.withColumn("place", F.row_number().over(w))
     return _with_text(placed, sentences).select("place", "doc_id", "pos", "sentence", "score")
+
+
+def distinct_summary(sentences: DataFrame, weights: DataFrame, folder: str, k: int = 5) -> DataFrame:
+    """``(doc_id, place, pos, sentence, gain)``: up to ``k`` sentences that each add something new.
+
+    A sentence's gain is the weight of its distinct terms that no sentence chosen before it in
+    the document holds. The greatest gain is chosen ``k`` times over; equal gains (9 places) go
+    to the lower ``pos``, and gains of 0 are never chosen. Every document takes its next
+    sentence in the same round; what is left after a round is written below ``folder``.
+    """
+    spark = sentences.sparkSession
+
+    def saved(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    terms = sentence_term_weights(sentences, weights).where(F.col("tfidf") > 0)
+    new = saved("terms", terms.select("doc_id", "pos", "term", "tfidf").distinct())
+    rank = F.struct(F.round("gain", SCORE_PLACES), -F.col("pos"))
+    for place in range(1, k + 1):
+        gains = new.groupBy("doc_id", "pos").agg(F.sum("tfidf").alias("gain"))
+        best = gains.where(F.round("gain", SCORE_PLACES) > 0).groupBy("doc_id").agg(
+            F.max_by(F.struct("pos", "gain"), rank).alias("best")
+        )
+        chosen = saved(f"chosen/place={place}", best.select("doc_id", "best.*"))
+        if place < k:
+            told = new.join(chosen.select("doc_id", "pos"), ["doc_id", "pos"]).select("doc_id", "term")
+            new = saved(f"new/{place}", new.join(told, ["doc_id", "term"], "left_anti"))
+    summary = spark.read.schema("doc_id string, pos int, gain double, place int").parquet(f"{folder}/chosen")
+    return _with_text(summary, sentences).select("doc_id", "place", "pos", "sentence", "gain")

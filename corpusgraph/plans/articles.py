@@ -88,6 +88,12 @@ def summary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.summary_coverage(sentences, summ.score_table(sentences, weights))
 
 
+def summary_without_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five sentences of every document that each add new heavy terms to those before."""
+    sentences, weights = _sentences_and_weights(spark, data_dir)
+    return summ.distinct_summary(sentences, weights, run_folder(spark, "distinct-summary"))
+
+
 def approx_article_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusgraph.operators.sketches import approx_article_length_quantiles as quantiles
 
