@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from collections import Counter
@@ -17,7 +18,7 @@ from corpusgraph.llm.decontaminate import find_contamination
 from corpusgraph.llm.mixing import mix_sources
 from corpusgraph.llm.neighbours import nearest_vectors
 from corpusgraph.llm.pieces import PieceTable
-from corpusgraph.llm.sharding import curve_shards, hilbert_index
+from corpusgraph.llm.sharding import _name_code, curve_shards, hilbert_index
 from corpusgraph.llm.simhash import near_duplicates
 from corpusgraph.llm.token_archive import Segment, pack, read_tokens, write_tokens
 from corpusgraph.llm.toxicity import STEP_COST, best_passages, fit, score_toxicity
@@ -126,6 +127,20 @@ def test_curve_and_shards(spark):
     assert all(x == list(range(len(x))) for x in slots.values()) and {len(x) for x in slots.values()} == {6, 7}
 
 
+def test_shards_can_be_skipped_by_source(spark):
+    # Names that begin alike, one that doesn't, and an empty one.
+    names = [f"src{i}" for i in range(20)] + ["", "web"]
+    rows = spark.createDataFrame([(i, names[i % 22], i // 22) for i in range(22 * 40)], "k long, source string, size int")
+    codes = rows.select("source", _name_code(rows, "source", 32).alias("code")).distinct().orderBy("source").collect()
+    assert [r.source for r in codes] == sorted(names)
+    assert all(a.code < b.code for a, b in itertools.pairwise(codes)) and codes[-1].code < 32
+    placed = curve_shards(rows, ("source", "size"), 8, ("k",)).select("source", "shard").distinct()
+    assert placed.count() <= len(names) * 8 / 2  # half of all shards can be skipped
+    many = spark.range(6000).select(F.format_string("%05d", "id").alias("source"))
+    spread = many.groupBy(_name_code(many, "source", 32).alias("code")).count().collect()
+    assert {r.code for r in spread} <= set(range(32)) and max(r["count"] for r in spread) < 2 * 6000 / 31
+
+
 def test_archived_records_come_back(spark, scratch_dir):
     rows = [(1, "http://a\r\nX: y", "same"), (2, None, "same"), (3, "http://c", None)]
     write_records(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/w")
