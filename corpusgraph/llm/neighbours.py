@@ -78,17 +78,18 @@ def nearest_vectors(
     ``is_query`` picks the query rows; every row is a candidate for all queries but itself.
     Ties go to the smaller key. A query reads the share ``probes`` of all lists, at least 16.
     Vectors that are null, empty, zero, or hold a null or non-finite component take no part,
-    nor do rows with a null key or vectors of another length than the first one in order of
-    their hash. Repeated rows count once. An empty table gives an empty result.
+    nor do rows with a null key or vectors of another length than the commonest (of equally
+    common ones, the shortest). Repeated rows count once. An empty table gives an empty result.
     """
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(key).isNotNull() & sound & F.exists(vector, lambda x: x != 0)).select(
         F.col(key).alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     ).distinct()
-    sample = rows.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].to_pylist()
-    n_dims = len(sample[0]) if sample else 1
-    sample = _unit(np.array([x for x in sample if len(x) == n_dims] or [[1.0]], float))
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    n_dims = lengths.length if lengths else 1
     rows = rows.where(F.size("vector") == n_dims)
+    sample = rows.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].to_pylist()
+    sample = _unit(np.array(sample or [[1.0]], float))
 
     # No more than k + 1 of equal vectors can be in a result; Spark drops the rest before the shuffle.
     order = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

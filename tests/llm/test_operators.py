@@ -117,6 +117,14 @@ def test_nearest_vectors(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == expected
 
 
+def test_vectors_of_odd_length_take_no_part(spark):
+    # One vector of each odd length: whichever comes first, the common length counts.
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(100 + n, [1.0] * n) for n in range(3, 12)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, F.col("vec_id").isin(0, 103), k=2).collect()
+    assert [(r.query_id, r.vec_id) for r in sorted(found, key=lambda r: r.rank)] == [(0, 1), (0, 2)]
+
+
 def test_curve_and_shards(spark):
     cells = np.stack(np.unravel_index(np.arange(512), (8, 8, 8)), axis=1)
     path = cells[np.argsort(hilbert_index(cells, 3))]
