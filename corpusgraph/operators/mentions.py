@@ -2,7 +2,9 @@
 
 Each phrase is looked up by one key that its text must hold: the only term of a short phrase,
 or two adjacent terms of a longer one, around its rarest term. Texts and phrases are joined by
-that key alone, and what is left of a phrase is compared in place.
+that key alone, and what is left of a phrase is compared in place. Both sides of each join grow with
+the corpus and their files are far smaller than their rows, so all joins are sort-merge joins:
+none may be broadcast on the strength of a file's size.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ def keyed_phrases(phrases: DataFrame, term_counts: DataFrame) -> DataFrame:
     key with that term, so it is never looked at again.
     """
     long = phrases.where(F.size("words") > 2)
-    terms = long.select("page_id", F.posexplode("words").alias("pos", "term")).join(term_counts, "term", "left")
+    terms = long.select("page_id", F.posexplode("words").alias("pos", "term")).join(term_counts.hint("merge"), "term", "left")
     rarest = terms.groupBy("page_id").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "pos"))["pos"].alias("pos"))
-    long = long.join(rarest, "page_id").withColumn("at", F.least("pos", F.size("words") - 2)).drop("pos")
+    long = long.join(rarest.hint("merge"), "page_id").withColumn("at", F.least("pos", F.size("words") - 2)).drop("pos")
     both = phrases.where(F.size("words") <= 2).withColumn("at", F.lit(0)).unionByName(long)
     return both.withColumn("key", F.array_join(F.slice("words", F.col("at") + 1, 2), " "))
 
@@ -50,11 +52,11 @@ def title_mentions(articles: DataFrame, titles: DataFrame) -> DataFrame:
 
     one = phrases.where(F.size("words") == 1).select("key", "page_id", "title")
     terms = lines.select("doc_id", F.explode("terms").alias("key")).groupBy("doc_id", "key").agg(F.count("*").alias("n"))
-    found = terms.join(one, "key").select("doc_id", "page_id", "title", "n")
+    found = terms.join(one.hint("merge"), "key").select("doc_id", "page_id", "title", "n")
 
     more = phrases.where(F.size("words") > 1).select("key", "page_id", "title", "words", "at")
     pairs = lines.where(F.size("terms") > 1).select(*_LINE, "doc_id", F.posexplode(adjacent_pairs(F.col("terms"))).alias("pos", "pair"))
-    near = pairs.select(*_LINE, "doc_id", "pos", pair_text(F.col("pair")).alias("key")).join(more, "key")
+    near = pairs.select(*_LINE, "doc_id", "pos", pair_text(F.col("pair")).alias("key")).join(more.hint("merge"), "key")
     whole = near.where(F.size("words") == 2).select("doc_id", "page_id", "title", F.lit(1).cast("long").alias("n"))
 
     # Longer phrases are compared with the line's terms, which are fetched once a line.
@@ -63,7 +65,7 @@ def title_mentions(articles: DataFrame, titles: DataFrame) -> DataFrame:
         F.collect_list(F.struct(start, "page_id", "title", "words")).alias("near")
     )
     same = F.filter("near", lambda x: F.slice(F.col("terms"), x["start"] + 1, F.size(x["words"])) == x["words"])
-    compared = lines.join(parts, _LINE).select("doc_id", F.explode(same).alias("hit")).select(
+    compared = lines.join(parts.hint("merge"), _LINE).select("doc_id", F.explode(same).alias("hit")).select(
         "doc_id", "hit.page_id", "hit.title", F.lit(1).cast("long").alias("n")
     )
     every = found.unionByName(whole).unionByName(compared)

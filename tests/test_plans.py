@@ -7,6 +7,7 @@ import io
 import os
 
 from corpusgraph.operators import pagerank as pr
+from corpusgraph.operators.mentions import title_mentions
 from corpusgraph.plans import _inputs, books
 
 
@@ -37,3 +38,12 @@ def test_rank_round_moves_only_contributions(spark, data_dir):
     # The only shuffle of the round is the aggregation of contributions by page.
     assert top.count("Exchange hashpartitioning") == 1 and "Exchange SinglePartition" not in top
     graph.release()
+
+
+def test_mentions_broadcast_nothing(spark):
+    """Titles and texts both grow, and their files are much smaller than their rows."""
+    titles = spark.createDataFrame([(1, "red_fox"), (2, "fox"), (3, "the_red_fox")], "page_id long, title string")
+    lines = spark.createDataFrame(
+        [("f", 1, "d", "The red fox")], "source_file string, line_no long, doc_id string, text string"
+    )
+    assert "Broadcast" not in plan_text(title_mentions(lines, titles))
