@@ -110,32 +110,22 @@ def dead_end_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 25) -> DataFrame:
     """Pages and total rank after each round, ideal and taxed variants ranked in one loop."""
     edges = _inputs.edges(spark, data_dir)
-    keyed = edges.select(F.explode(F.array(F.lit("ideal"), F.lit("taxed"))).alias("variant"), "src", "dst")
-    graph = pr.prepare_graph(keyed, keys=["variant"])
-    n = pr.source_counts(keyed, ["variant"])
-    beta = F.when(F.col("variant") == "ideal", F.lit(1.0)).otherwise(F.lit(0.85))
+    graph = pr.prepare_graph(edges)
+    n = pr.source_counts(edges).first()["n"] or 1
+    start = pr.initial_ranks(edges).select("page_id", F.col("rank").alias("ideal"), F.col("rank").alias("taxed"))
     stats = []
 
     def record(r, ranks):
-        stats.append(
-            ranks.groupBy("variant").agg(
-                F.count("*").alias("pages"), F.sum("rank").alias("total")
-            ).select("variant", F.lit(r).cast("int").alias("round"), "pages", "total")
-        )
+        sums = ranks.agg(F.count("*").alias("pages"), F.sum("ideal").alias("ideal"), F.sum("taxed").alias("taxed"))
+        each = F.array(*[F.struct(F.lit(v).alias("variant"), F.col(v).alias("total")) for v in ("ideal", "taxed")])
+        stats.append(sums.select(F.lit(r).cast("int").alias("round"), "pages", F.inline(each)))
 
-    pr.iterate(graph, pr.initial_ranks(keyed, ["variant"]), rounds, beta=beta, n=n,
-               checkpoint_every=1, on_round=record)
+    pr.iterate(graph, start, rounds, beta={"ideal": 1.0, "taxed": 0.85}, n=n, checkpoint_every=1, on_round=record)
     result = stats[0]
     for s in stats[1:]:
         result = result.unionByName(s)
     # A graph without cycles runs out of ranked pages; its later rounds count as empty.
-    rows = spark.range(1, rounds + 1).select(
-        F.explode(F.array(F.lit("ideal"), F.lit("taxed"))).alias("variant"), F.col("id").cast("int").alias("round")
-    )
-    return rows.join(result, ["variant", "round"], "left").select(
-        "variant", "round", F.coalesce("pages", F.lit(0).cast("long")).alias("pages"),
-        F.coalesce("total", F.lit(0.0)).alias("total"),
-    )
+    return result.select("variant", "round", "pages", F.coalesce("total", F.lit(0.0)).alias("total"))
 
 
 def clicks_to_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.operators.mentions import title_mentions
 from corpusgraph.plans import _inputs, books
@@ -47,3 +49,13 @@ def test_mentions_broadcast_nothing(spark):
         [("f", 1, "d", "The red fox")], "source_file string, line_no long, doc_id string, text string"
     )
     assert "Broadcast" not in plan_text(title_mentions(lines, titles))
+
+
+def test_variants_are_ranked_side_by_side(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 5), (3, 1), (4, 3)], "src long, dst long")
+    graph = pr.prepare_graph(edges)
+    start = graph.source_ranks().selectExpr("page_id", "0.25D AS ideal", "0.25D AS taxed")
+    both = pr.iterate(graph, start, 7, beta={"ideal": 1.0, "taxed": 0.85}, n=4).collect()
+    for name, beta in (("ideal", 1.0), ("taxed", 0.85)):
+        alone = {r.page_id: r.rank for r in pr.pagerank(edges, rounds=7, beta=beta).collect()}
+        assert {r.page_id: r[name] for r in both} == pytest.approx(alone, rel=1e-12)
