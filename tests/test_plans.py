@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from corpusgraph.operators import graph as g
 from corpusgraph.operators import pagerank as pr
 from corpusgraph.operators.mentions import title_mentions
 from corpusgraph.plans import _inputs, books
@@ -51,6 +52,19 @@ def test_mentions_broadcast_nothing(spark):
     assert "Broadcast" not in plan_text(title_mentions(lines, titles))
 
 
+def test_scores_leave_the_links_in_place(spark, monkeypatch):
+    rounds = []
+
+    def watched(graph, scores):
+        rounds.append(plan_text(found := pr.contributions(graph, scores)).split("InMemoryRelation")[0])
+        return found
+
+    monkeypatch.setattr(g, "contributions", watched)
+    g.hub_authority_scores(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "src long, dst long"), rounds=2)
+    # After the first scores, the only shuffle is that of the summed scores.
+    assert len(rounds) == 4 and all(x.count("Exchange hashpartitioning") == 1 and "Broadcast" not in x for x in rounds[1:])
+
+
 def test_variants_are_ranked_side_by_side(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (2, 5), (3, 1), (4, 3)], "src long, dst long")
     graph = pr.prepare_graph(edges)
