@@ -1,7 +1,7 @@
 """Models over the corpora, trained on the cluster.
 
 * ``article_clusters``: documents grouped by the cosine similarity of their TF-IDF
-  vectors, as DataFrame joins over ``(doc_id, term)``.
+  vectors, which stay packed in blocks of documents.
 * ``article_topics``: latent topics from term counts with online LDA; each
   document gets its topic mixture.
 * ``book_year_estimate``: a linear regression from a book's unigram shares to its
@@ -14,6 +14,8 @@ vocabulary of the topic model is the only table the driver holds. Every term cou
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
@@ -23,9 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusgraph.functions.text import article_tokens, book_tokens
-from corpusgraph.session import checkpoint_root
+from corpusgraph.session import checkpoint_root, shuffle_partitions
 
 SEED = 17
+#: Entries of document vectors that a task holds at once, and fewer than are worth a task.
+ENTRIES_A_BLOCK, LEAST_ENTRIES = 4_000_000, 100_000
+PACKED = ["block", "docs", "terms", "doc_at", "term_at", "x"]
 
 
 def term_space(docs: DataFrame) -> int:
@@ -42,6 +47,45 @@ def document_terms(articles: DataFrame) -> DataFrame:
     )
 
 
+def _packed_documents(vectors: DataFrame, partitions: int) -> DataFrame:
+    """``(block, docs, terms, doc_at, term_at, x)``: the vectors in blocks of whole documents.
+
+    An entry of a block is three numbers: the places of its document and its term, and ``x``.
+    """
+    entries = vectors.count()
+    blocks = max(1, min(partitions, entries // LEAST_ENTRIES), -(-entries // ENTRIES_A_BLOCK))
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        docs, terms = (rows[c].combine_chunks().dictionary_encode() for c in ("doc_id", "term"))
+        names = [pa.ListArray.from_arrays([0, len(c.dictionary)], c.dictionary) for c in (docs, terms)]
+        numbers = [c.indices.to_numpy().astype(np.int32) for c in (docs, terms)]
+        arrays = [pa.array([a.tobytes()], pa.binary()) for a in (*numbers, rows["x"].to_numpy())]
+        return pa.Table.from_arrays([pa.array([key[0].as_py()], pa.int32()), *names, *arrays], PACKED)
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    doc, term = (vectors.schema[c].dataType.simpleString() for c in ("doc_id", "term"))
+    schema = f"block int, docs array<{doc}>, terms array<{term}>, doc_at binary, term_at binary, x binary"
+    packed = vectors.select(block, "doc_id", "term", "x").groupBy("block").applyInArrow(pack, schema)
+    return packed.repartition(partitions, "block").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _assigned(packed: pa.Table, centres: pa.Table, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest centre of each document in a block, its dot product, and the sums ``(term, centre)``."""
+    doc_at, term_at, x = (
+        np.frombuffer(packed[c][0].as_buffer(), t) for c, t in (("doc_at", np.int32), ("term_at", np.int32), ("x", float))
+    )
+    n_docs, n_terms, k = len(packed["docs"][0]), len(packed["terms"][0]), len(names)
+    at = centres["at"].to_numpy()
+    dots = np.zeros((n_docs, k))
+    for i, name in enumerate(names):
+        values = np.zeros(n_terms)
+        values[at] = centres[name].to_numpy()
+        dots[:, i] = np.bincount(doc_at, x * values[term_at], n_docs)
+    nearest = np.argmax(np.round(dots, 12), axis=1)  # the first of equal ones
+    sums = np.bincount(term_at.astype(np.int64) * k + nearest[doc_at], x, n_terms * k).reshape(n_terms, k)
+    return nearest, dots[np.arange(n_docs), nearest], sums
+
+
 def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFrame:
     """``(doc_id, cluster, similarity)``: spherical k-means over TF-IDF vectors of length 1.
 
@@ -51,8 +95,9 @@ def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFr
     ``similarity`` is the dot product in the last round. Documents whose weights are all
     zero are left out.
 
-    A centre is a column of one table keyed by term, so a round joins once on terms and
-    sums ``k`` products per document. Only ``k`` lengths come to the driver.
+    The vectors are packed once into blocks of documents and stay where they are. A centre is
+    a column of one table keyed by term; a round sends a block the rows of its distinct terms
+    and gets sums for them back. Only ``k`` lengths come to the driver.
     """
     spark = weights.sparkSession
     checkpoint_root(spark)
@@ -67,31 +112,38 @@ def article_clusters(weights: DataFrame, k: int = 8, rounds: int = 20) -> DataFr
     if not names:
         return vectors.select("doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
 
-    def sums(assigned: DataFrame) -> DataFrame:
-        own = [F.sum(F.when(F.col("cluster") == i, F.col("x"))).alias(c) for i, c in enumerate(names, 1)]
-        return assigned.groupBy("term").agg(*own)
+    packed = _packed_documents(vectors, shuffle_partitions(spark))
+    places = packed.select("block", F.posexplode("terms").alias("at", "term")).persist(StorageLevel.MEMORY_AND_DISK)
+    doc, term = (vectors.schema[c].dataType.simpleString() for c in ("doc_id", "term"))
+    columns = ", ".join(f"{c} double" for c in names)
+
+    def new_sums(key: tuple, centres: pa.Table, packed: pa.Table) -> pa.Table:
+        sums = _assigned(packed, centres, names)[2]
+        return pa.Table.from_arrays([packed["terms"][0].values, *map(pa.array, sums.T)], ["term", *names])
+
+    def placed(key: tuple, centres: pa.Table, packed: pa.Table) -> pa.Table:
+        nearest, dots, _ = _assigned(packed, centres, names)
+        cluster = pa.array((nearest + 1).astype(np.int32))
+        return pa.Table.from_arrays([packed["docs"][0].values, cluster, pa.array(dots)], ["doc_id", "cluster", "similarity"])
 
-    centres = sums(vectors.join(F.broadcast(chosen), "doc_id")).checkpoint()
+    own = [F.sum(F.when(F.col("cluster") == i, F.col("x")).otherwise(0.0)).alias(c) for i, c in enumerate(names, 1)]
+    centres = vectors.join(F.broadcast(chosen), "doc_id").groupBy("term").agg(*own).checkpoint()
     for r in range(1, rounds + 1):
-        dots = vectors.join(centres, "term", "left").groupBy("doc_id").agg(
-            *[F.coalesce(F.sum(F.col("x") * F.col(c)), F.lit(0.0)).alias(c) for c in names]
-        )
-        ranked = [
-            F.struct(F.round(c, 12).alias("near"), F.lit(-i).alias("first"), F.col(c).alias("dot"))
-            for i, c in enumerate(names, 1)
-        ]
-        best = dots.select("doc_id", F.array_max(F.array(*ranked)).alias("best"))
-        placed = best.select(
-            "doc_id", (-F.col("best.first")).alias("cluster"), F.col("best.dot").alias("similarity")
-        ).checkpoint()
+        # Both sides stem from the packed documents; a new name for the key tells them apart.
+        met = places.join(centres, "term").select(F.col("block").alias("block"), "at", *names)
+        both = met.groupBy("block").cogroup(packed.groupBy("block"))
         if r == rounds:
-            return placed
-        new = sums(vectors.join(placed, "doc_id")).checkpoint()
+            found = both.applyInArrow(placed, f"doc_id {doc}, cluster int, similarity double").checkpoint()
+            places.unpersist()
+            packed.unpersist()
+            return found
+        sums = both.applyInArrow(new_sums, f"term {term}, {columns}")
+        new = sums.groupBy("term").agg(*[F.sum(c).alias(c) for c in names]).checkpoint()
         size = new.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in names]).first()
         filled, empty = [c for c in names if size[c]], [c for c in names if not size[c]]
         scaled = new.select("term", *[(F.col(c) / size[c]).alias(c) for c in filled])
         if empty:
-            scaled = scaled.join(centres.select("term", *empty), "term", "full_outer").checkpoint()
+            scaled = scaled.join(centres.select("term", *empty), "term", "full_outer").fillna(0.0, names).checkpoint()
         centres = scaled
 
 

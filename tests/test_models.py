@@ -8,6 +8,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusgraph.operators import graph as g
 from corpusgraph.operators import models
@@ -57,6 +58,27 @@ def test_clusters_match_plain_rounds(spark, k):
     assert all(got[d][0] == want[d][0] and got[d][1] == pytest.approx(want[d][1]) for d in want)
 
 
+@pytest.mark.parametrize("most", [7, 40])
+def test_clusters_over_many_blocks(spark, monkeypatch, most):
+    monkeypatch.setattr(models, "ENTRIES_A_BLOCK", most)
+    rng = random.Random(8)
+    # Made-up weights: documents without a common term, and one centre that nothing else is near to.
+    rows = [(f"d{i:02d}", f"t{t}", round(rng.random() + 0.1, 3)) for i in range(30) for t in rng.sample(range(25), 4)]
+    rows += [("a lone one", "nowhere", 1.0), ("a twin", "t1", 2.0), ("a twin too", "t1", 3.0)]
+    found = models.article_clusters(spark.createDataFrame(rows, "doc_id string, term string, tfidf double"), 5, 5)
+    want = plain_clusters(rows, 5, 5)
+    assert {r.doc_id: r.cluster for r in found.collect()} == {d: c for d, (c, _) in want.items()}
+
+
+def test_rounds_send_terms_and_not_entries(spark):
+    vectors = spark.range(3000).select(
+        F.format_string("d%d", F.col("id") % 300).alias("doc_id"), F.format_string("t%d", F.col("id") % 7).alias("term"), F.lit(0.5).alias("x")
+    )
+    packed = models._packed_documents(vectors, 4)
+    assert packed.agg(F.sum(F.size("docs")), F.sum(F.size("terms"))).first()[:] == (300, 7)
+    packed.unpersist()
+
+
 def test_no_weights_give_no_clusters(spark):
     assert models.article_clusters(spark.createDataFrame([], "doc_id string, term string, tfidf double")).count() == 0
 
