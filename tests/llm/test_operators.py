@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpusgraph.llm import queries, substrings
 from corpusgraph.llm.decontaminate import find_contamination
-from corpusgraph.llm.mixing import mix_sources
+from corpusgraph.llm.mixing import mix_sources, placed_turns
 from corpusgraph.llm.neighbours import nearest_vectors
 from corpusgraph.llm.pieces import PieceTable
 from corpusgraph.llm.sharding import _name_code, curve_shards, hilbert_index
@@ -95,6 +95,19 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 0.5 for s in targets)
 
 
+def test_turns_are_placed_in_training_order(spark):
+    rows = [(i, "ab"[i % 2], i % 5) for i in range(60)] + [(3, "a", 4), (3, "a", 4), (90, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = mix_sources(docs, (3, 1), (0.5, -0.5), 0.8)
+    found = placed_turns(mixed).collect()
+    turns = sorted((t.place, t.position, r.doc_id) for r in found for t in r.turns)
+    assert [t[0] for t in turns] == list(range(1, len(turns) + 1))
+    assert [t[1:] for t in turns] == sorted(t[1:] for t in turns)
+    assert any(not r.turns for r in found)  # left out of the mix, not of the result
+    assert Counter((r.doc_id, r.taken) for r in found) == Counter((r.doc_id, r.taken) for r in mixed.collect())
+    assert placed_turns(mixed.limit(0)).count() == 0
+
+
 def test_near_duplicates_and_empty_table(spark):
     text = " ".join(f"word{i}" for i in range(300))
     rows = [(5, text), (3, text), (9, text + " end"), (4, "something else altogether here"), (7, None), (8, "")]
